@@ -24,6 +24,21 @@ from clickflow.functions.times import utc_date
 PARSED_COLUMNS = ["ip", "event_time", "course_id", "status_code", "referer", "error"]
 
 
+def line_parts(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """The raw TAB fields of each line, split once.
+
+    Adds ``__n`` (number of fields after trailing empty ones are dropped) and
+    ``__ip``, ``__time``, ``__request``, ``__status``, ``__referer`` (NULL when
+    the line has fewer fields).
+    """
+    keep = list(keep or [])
+    fields = lines.select(*keep, line_fields(value_col).alias("__f"))
+    return fields.select(
+        *keep, F.size("__f").alias("__n"),
+        *[F.get(F.col("__f"), i).alias(name) for i, name in
+          enumerate(["__ip", "__time", "__request", "__status", "__referer"])])
+
+
 def parse_clicks(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None,
                  on_error: str = "reject") -> DataFrame:
     """Typed click fields for each line, plus ``error`` (NULL when parsed).
@@ -38,11 +53,7 @@ def parse_clicks(lines: DataFrame, value_col: str = "value", keep: list[str] | N
     if on_error not in ("reject", "fail"):
         raise ValueError("on_error must be 'reject' or 'fail'")
     keep = list(keep or [])
-    fields = lines.select(*keep, line_fields(value_col).alias("__f"))
-    split = fields.select(
-        *keep, F.size("__f").alias("__n"),
-        *[F.get(F.col("__f"), i).alias(name) for i, name in
-          enumerate(["__ip", "__time", "__request", "__status", "__referer"])])
+    split = line_parts(lines, value_col, keep)
     typed = split.select(
         *keep, "__n", "__ip", "__referer",
         request_path("__request").alias("__path"),

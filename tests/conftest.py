@@ -18,12 +18,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from clickflow.session import build_session
-    session = build_session("local[8]", shuffle_partitions=8, app_name="clickflow-tests",
-                            extra={"spark.driver.memory": "8g"})
     work = str(tmp_path_factory.mktemp("work"))
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", work)
-        session.sparkContext.setCheckpointDir(work)
+    session = build_session("local[8]", shuffle_partitions=8, app_name="clickflow-tests",
+                            extra={"spark.driver.memory": "8g", "spark.checkpoint.dir": work})
     yield session
     session.stop()
 
