@@ -82,6 +82,12 @@ INTERVAL_WORDS = T.StructType([
     T.StructField("total", T.LongType()),
 ])
 
+# Running word totals of the stateful word count.
+WORD_TOTALS = T.StructType([
+    T.StructField("word", T.StringType()),
+    T.StructField("total", T.LongType()),
+])
+
 # Word-total deltas added to a stored table of running totals.
 WORD_DELTAS = T.StructType([
     T.StructField("word", T.StringType()),
