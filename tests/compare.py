@@ -27,6 +27,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, pd.Timestamp):
