@@ -64,7 +64,9 @@ def course_id_of_path(path) -> Column:
     """
     p = _as_col(path)
     part = F.get(F.split(p, "/", -1), 2)
-    stem = F.when(part.contains("."), F.regexp_extract(part, "(?s)^(.*)\\.", 1))
+    after_last_dot = F.substring_index(part, ".", -1)
+    stem = F.when(part.contains("."),
+                  F.substr(part, F.lit(1), F.length(part) - F.length(after_last_dot) - 1))
     return F.when(p.isNull(), F.lit(None).cast("int")) \
         .when(is_course_path(p), strict_int(stem)) \
         .otherwise(F.lit(0))

@@ -32,23 +32,17 @@ def floor_to_seconds(ts, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(micros / F.lit(step)).cast("bigint") * F.lit(step))
 
 
-def _int_at(t: Column, pos: int, length: int) -> Column:
-    return F.substring(t, pos, length).cast("int")
-
-
 def strict_log_time(text) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` strictly as a UTC instant, else NULL.
 
     Fields must be zero-padded, the date and time must exist and no text may
     precede or follow. Lenient parsers roll 30 February into March; this one
-    rejects it.
+    rejects it. The text is parsed with an explicit ``+00:00`` offset, so the
+    instant does not depend on the session time zone.
     """
     t = _as_col(text)
-    made = F.try_make_timestamp(
-        _int_at(t, 1, 4), _int_at(t, 6, 2), _int_at(t, 9, 2),
-        _int_at(t, 12, 2), _int_at(t, 15, 2), _int_at(t, 18, 2).cast("decimal(16,6)"),
-        F.lit("UTC"))
-    return F.when(t.rlike(_LOG_TIME_SHAPE), made)
+    parsed = F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit(LOG_TIME_PATTERN + "xxx"))
+    return F.when(t.rlike(_LOG_TIME_SHAPE), parsed)
 
 
 def compact_log_time(text, parsed) -> Column:

@@ -22,14 +22,14 @@ from clickflow.operators.aggregate import (
 from clickflow.operators.join import dimension_join, label_courses
 from clickflow.operators.parse import course_clicks, parse_clicks
 from clickflow.session import use_utc
-from clickflow.sources.tables import MESSAGE_ID, distinct_messages, read_table
+from clickflow.sources.tables import MESSAGE_ID, distinct_messages, read_log_table, read_table
 
 
 def parsed_log(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Every distinct access-log message, parsed, with its id columns."""
     use_utc(spark)
     keep = MESSAGE_ID + list(extra or [])
-    log = read_table(spark, tables_dir, "access_log").select(*keep, "value")
+    log = read_log_table(spark, tables_dir, "access_log", keep + ["value"], MESSAGE_ID)
     return parse_clicks(log, keep=keep)
 
 

@@ -16,6 +16,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a batch scan over all cores when it has fewer splits than cores.
+
+    A large input already arrives in thousands of splits and is returned as
+    it is; a small one (a single file with one row group, say) would
+    otherwise run its per-row parsing in one task. The spread hash-partitions
+    on ``keys`` into ``spark.sql.shuffle.partitions`` parts: deterministic if a
+    task is retried, no sort, and a later dedup or aggregate on the same keys
+    reuses the partitioning instead of shuffling again. Streams are left alone.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return df
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys)
+
+
+def read_log_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str],
+                   keys: list[str]) -> DataFrame:
+    """Read the given columns of a growing log table, spread over all cores if small."""
+    return spread_small_input(read_table(spark, tables_dir, name).select(*columns), keys)
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message id; redelivered copies are exact, so any copy will do.
 
