@@ -28,6 +28,18 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(os.path.dirname(table_path(tables_dir, name)) or ".")
 
 
+def stream_landed(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """Parquet files landed in a folder (by a bus or agent writer) as a stream.
+
+    Files are taken oldest first; ``max_files`` bounds each trigger, and files
+    already present when the query starts are read too.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
+
+
 def stream_text_dir(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Lines of text files appearing in a folder, files already present included.
 
