@@ -15,6 +15,7 @@ from clickflow.operators.counters import (
     upsert_cells,
 )
 from clickflow.operators.join import label_courses, lookup_counters
+from clickflow.operators.reports import report_json
 from clickflow.session import fresh_dir
 from clickflow.sources.tables import read_table
 
@@ -63,13 +64,8 @@ def report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     counters = stored_counters(spark, tables_dir, COURSE_TABLE)
     catalog = read_table(spark, tables_dir, "course_catalog")
-    labelled = label_courses(counters.select("day", "course_id", "click_count"), catalog)
-    entries = labelled.groupBy("day").agg(
-        F.sort_array(F.collect_list(F.struct("course_id", "name", F.col("click_count").alias("value"))))
-        .alias("__entries"))
-    payload = F.to_json(F.transform("__entries", lambda e: F.struct(e["name"].alias("name"), e["value"].alias("value"))),
-                        {"ignoreNullFields": "false"})
-    return entries.select("day", payload.alias("payload"))
+    labelled = label_courses(counters.select("day", "course_id", F.col("click_count").alias("value")), catalog)
+    return report_json(labelled)
 
 
 def counter_lookup_job(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_REPORT_DAY) -> DataFrame:

@@ -1,8 +1,10 @@
 """Per-message views of the access log: parsed records, single fields, keys.
 
 Each returns one row per distinct message (topic, kafka_partition,
-msg_offset). Copies are dropped first, on the id and the raw line only, and
-the fields are then derived in narrow projections.
+msg_offset). The wanted columns are derived first in narrow projections and
+copies are dropped last, on the id and those few columns, so the one shuffle
+carries a handful of bytes per message rather than the raw line. Copies are
+exact, so any copy gives the same row.
 """
 
 from __future__ import annotations
@@ -21,38 +23,42 @@ from clickflow.functions.times import compact_log_time, day_key, strict_log_time
 from clickflow.operators.parse import course_clicks, line_parts, parse_clicks
 from clickflow.plans.clicks import PARSED_LOG_SQL, parsed_log
 from clickflow.session import fresh_dir, use_utc
-from clickflow.sources.tables import MESSAGE_ID, distinct_messages, read_table
+from clickflow.sources.tables import MESSAGE_ID, distinct_messages, read_log_table
 
 
-def distinct_log_lines(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
-    """One (id, value) row per distinct access-log message."""
+def log_lines(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """(id, value) rows of the access log, copies included, spread over all cores if small."""
     use_utc(spark)
     cols = MESSAGE_ID + ["value"] + list(extra or [])
-    return distinct_messages(read_table(spark, tables_dir, "access_log").select(*cols))
+    return read_log_table(spark, tables_dir, "access_log", cols, MESSAGE_ID)
 
 
 def _parts(spark, tables_dir) -> DataFrame:
-    return line_parts(distinct_log_lines(spark, tables_dir), keep=MESSAGE_ID)
+    return line_parts(log_lines(spark, tables_dir), keep=MESSAGE_ID)
+
+
+def _parsed(spark, tables_dir, keep_value: bool = False) -> DataFrame:
+    keep = MESSAGE_ID + (["value"] if keep_value else [])
+    return parse_clicks(log_lines(spark, tables_dir), keep=keep)
 
 
 def parse_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct message as a typed click record, or with its reject reason."""
-    return parse_clicks(distinct_log_lines(spark, tables_dir), keep=MESSAGE_ID)
+    return distinct_messages(_parsed(spark, tables_dir))
 
 
 def filter_course_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages that are course-page clicks, as typed records."""
-    parsed = parse_clicks(distinct_log_lines(spark, tables_dir), keep=MESSAGE_ID)
-    return course_clicks(parsed).drop("error")
+    return distinct_messages(course_clicks(_parsed(spark, tables_dir)).drop("error"))
 
 
 def filter_referred_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Course clicks that came from another site (non-empty referer host)."""
-    parsed = parse_clicks(distinct_log_lines(spark, tables_dir), keep=MESSAGE_ID)
-    clicks = course_clicks(parsed)
-    return (clicks.select(*MESSAGE_ID, utc_date("event_time").alias("day"), "course_id",
-                          referer_host_segment("referer").alias("host"))
-            .where(F.col("host") != ""))
+    clicks = course_clicks(_parsed(spark, tables_dir))
+    referred = (clicks.select(*MESSAGE_ID, utc_date("event_time").alias("day"), "course_id",
+                              referer_host_segment("referer").alias("host"))
+                .where(F.col("host") != ""))
+    return distinct_messages(referred)
 
 
 def click_rejects(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -61,9 +67,9 @@ def click_rejects(spark: SparkSession, tables_dir: str, out_path: str | None = N
     The rejects are written aside as their own Parquet table (``out_path``,
     by default a fresh folder under the shared work folder) and read back.
     """
-    lines = distinct_log_lines(spark, tables_dir)
-    parsed = parse_clicks(lines, keep=MESSAGE_ID + ["value"])
-    rejected = parsed.where(F.col("error").isNotNull()).select(*MESSAGE_ID, "value", "error")
+    parsed = _parsed(spark, tables_dir, keep_value=True)
+    rejected = distinct_messages(
+        parsed.where(F.col("error").isNotNull()).select(*MESSAGE_ID, "value", "error"))
     path = out_path or fresh_dir(spark, "click-rejects")
     rejected.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -71,13 +77,14 @@ def click_rejects(spark: SparkSession, tables_dir: str, out_path: str | None = N
 
 def with_request_path_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request path of each message: 2nd space token of the 3rd field."""
-    return _parts(spark, tables_dir).select(*MESSAGE_ID, request_path("__request").alias("path"))
+    return distinct_messages(
+        _parts(spark, tables_dir).select(*MESSAGE_ID, request_path("__request").alias("path")))
 
 
 def with_course_id_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Course id of each message's path: 0 for other pages, NULL if unreadable."""
     paths = _parts(spark, tables_dir).select(*MESSAGE_ID, request_path("__request").alias("path"))
-    return paths.select(*MESSAGE_ID, course_id_of_path("path").alias("course_id"))
+    return distinct_messages(paths.select(*MESSAGE_ID, course_id_of_path("path").alias("course_id")))
 
 
 def _times(spark, tables_dir) -> DataFrame:
@@ -87,42 +94,43 @@ def _times(spark, tables_dir) -> DataFrame:
 
 def with_epoch_millis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log time of each message as epoch milliseconds (strict, UTC)."""
-    return _times(spark, tables_dir).select(
-        *MESSAGE_ID, F.unix_millis("__event_time").alias("epoch_ms"))
+    return distinct_messages(_times(spark, tables_dir).select(
+        *MESSAGE_ID, F.unix_millis("__event_time").alias("epoch_ms")))
 
 
 def with_compact_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log time of each message as ``yyyyMMddHHmmss``, seconds kept."""
-    return _times(spark, tables_dir).select(
-        *MESSAGE_ID, compact_log_time("__time", "__event_time").alias("compact_time"))
+    return distinct_messages(_times(spark, tables_dir).select(
+        *MESSAGE_ID, compact_log_time("__time", "__event_time").alias("compact_time")))
 
 
 def with_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar day of each message's own log time."""
-    return _times(spark, tables_dir).select(*MESSAGE_ID, utc_date("__event_time").alias("day"))
+    return distinct_messages(
+        _times(spark, tables_dir).select(*MESSAGE_ID, utc_date("__event_time").alias("day")))
 
 
 def with_referer_host_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Referring site of each message as the counters key it; NULL under 5 fields."""
-    return _parts(spark, tables_dir).select(
-        *MESSAGE_ID, F.when(F.col("__n") >= 5, referer_host_segment("__referer")).alias("host"))
+    return distinct_messages(_parts(spark, tables_dir).select(
+        *MESSAGE_ID, F.when(F.col("__n") >= 5, referer_host_segment("__referer")).alias("host")))
 
 
 def referer_host_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-case host of each referer that is a URL, '' otherwise."""
-    return _parts(spark, tables_dir).select(
-        *MESSAGE_ID, F.when(F.col("__n") >= 5, referer_host_url("__referer")).alias("host"))
+    return distinct_messages(_parts(spark, tables_dir).select(
+        *MESSAGE_ID, F.when(F.col("__n") >= 5, referer_host_url("__referer")).alias("host")))
 
 
 def with_row_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored-counter row keys of each course click: ``day_course`` and ``day_host_course``."""
-    clicks = course_clicks(parse_clicks(distinct_log_lines(spark, tables_dir), keep=MESSAGE_ID))
+    clicks = course_clicks(_parsed(spark, tables_dir))
     day = day_key(utc_date("event_time"))
     course = F.col("course_id").cast("string")
-    return clicks.select(
+    return distinct_messages(clicks.select(
         *MESSAGE_ID,
         F.concat_ws("_", day, course).alias("course_key"),
-        F.concat_ws("_", day, referer_host_segment("referer"), course).alias("search_key"))
+        F.concat_ws("_", day, referer_host_segment("referer"), course).alias("search_key")))
 
 
 def click_line_accounting_job(spark: SparkSession, tables_dir: str) -> DataFrame:

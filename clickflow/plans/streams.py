@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.functions.text import decode_utf8, strip_controls
+from clickflow.operators.envelopes import decode_event_bodies, message_values
 from clickflow.operators.words import word_count
 from clickflow.schemas import ACCESS_LOG, AGENT_EVENTS, INTERVAL_WORDS, TEXT_LINES, WORD_DELTAS
 from clickflow.session import fresh_dir, use_utc
@@ -180,14 +181,13 @@ def word_total_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct word message with its value decoded as UTF-8 text (keys dropped)."""
-    messages = distinct_messages(read_table(spark, tables_dir, "word_messages").select(*MESSAGE_ID, "value"))
-    return messages.select(*MESSAGE_ID, decode_utf8("value").alias("value_text"))
+    messages = read_table(spark, tables_dir, "word_messages").select(*MESSAGE_ID, "value")
+    return distinct_messages(message_values(messages))
 
 
 def decode_event_bodies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each agent event body decoded and stripped of control characters and spaces at both ends."""
-    events = read_table(spark, tables_dir, "agent_events").select("event_seq", "body")
-    return events.select("event_seq", strip_controls(decode_utf8("body")).alias("text"))
+    return decode_event_bodies(read_table(spark, tables_dir, "agent_events").select("event_seq", "body"))
 
 
 def kafka_messages(lines: DataFrame, topic: str, value_col: str = "value") -> DataFrame:

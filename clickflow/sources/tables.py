@@ -11,6 +11,16 @@ from clickflow.session import table_path
 MESSAGE_ID = ["topic", "kafka_partition", "msg_offset"]
 
 
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as a table: one ``value`` row per line, no header, nothing trimmed."""
+    return spark.read.text(path)
+
+
+def inline_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A literal list of rows as a joinable relation (a blacklist, a lookup)."""
+    return spark.createDataFrame(rows, schema)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; column pruning and filters push into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))

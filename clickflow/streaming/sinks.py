@@ -1,4 +1,4 @@
-"""Idempotent sinks for micro-batch output.
+"""Idempotent sinks for micro-batch output, and their compaction.
 
 ``foreachBatch`` is at-least-once: after a failure Spark runs the same batch
 id again with the same input. Every sink here writes a batch's rows to its
@@ -6,6 +6,14 @@ own ``batch_id=N`` folder with overwrite, so a replayed batch replaces its
 earlier output instead of adding to it. Readers sum (or pick the latest of)
 the batch folders. Writers commit through Spark's output committer, so a
 reader never sees a half-written batch folder's temporary files.
+
+A live job writes a batch folder every trigger (1,440 a day at one minute).
+``compact_batches`` periodically sums every batch up to a given id into a
+snapshot under ``_snapshots/upto=N`` (hidden from readers of the batch
+folders); ``sum_batches`` then reads the newest snapshot plus only the batches
+after it, pruned on ``batch_id``. A batch replayed after it was compacted is
+ignored, so compaction never double counts. Old batch folders stay until a
+retention policy removes them.
 """
 
 from __future__ import annotations
@@ -38,11 +46,59 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
         raise
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType):
+    """(rows, upto) of the newest snapshot under ``root``, or (None, None)."""
+    full = T.StructType(list(schema.fields) + [T.StructField("upto", T.LongType())])
+    try:
+        snaps = spark.read.schema(full).parquet(f"{root}/{SNAPSHOTS}")
+        upto = snaps.agg(F.max("upto")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None, None
+        raise
+    if upto is None:
+        return None, None
+    return snaps.where(F.col("upto") == upto).drop("upto"), upto
+
+
 def sum_batches(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-                value: str) -> DataFrame:
-    """Deltas summed over all batches per key (partial aggregation before the shuffle)."""
+                value: str, upto: int | None = None) -> DataFrame:
+    """Deltas summed per key over the newest snapshot and the batches after it.
+
+    ``upto`` limits the sum to batches with ``batch_id <= upto``. The sum is a
+    partial aggregate, combined map-side before the shuffle.
+    """
     deltas = read_batches(spark, root, schema)
-    return deltas.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+    snapshot, covered = latest_snapshot(spark, root, schema)
+    if upto is not None and covered is not None and covered > upto:
+        snapshot, covered = None, None
+    if covered is not None:
+        deltas = deltas.where(F.col("batch_id") > covered)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
+    rows = deltas.drop("batch_id")
+    if snapshot is not None:
+        rows = snapshot.select(*rows.columns).unionByName(rows)
+    return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+
+def compact_batches(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
+                    value: str, upto: int | None = None) -> int | None:
+    """Sum all batches up to ``upto`` (default: the newest) into a new snapshot.
+
+    Returns the batch id the snapshot covers, or None when there is nothing
+    to compact. Run it from a scheduled batch job, not from inside the stream.
+    """
+    if upto is None:
+        upto = read_batches(spark, root, schema).agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return None
+    totals = sum_batches(spark, root, schema, keys, value, upto=upto)
+    totals.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
+    return upto
 
 
 def latest_batch(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

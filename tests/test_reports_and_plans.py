@@ -103,3 +103,29 @@ def test_word_counts_combine_before_the_shuffle(spark):
     tables = os.path.join(data_root(), "sf0.001")
     plan = _plan(words.file_word_count_job(spark, tables))
     assert "partial_count" in plan and "PythonUDF" not in plan
+
+
+def test_report_json_payload(spark):
+    from clickflow.operators.reports import report_json
+    day = dt.date(2026, 3, 2)
+    # Made-up labelled counters: a NULL name, a quote and a non-ASCII name.
+    report = spark.createDataFrame([(day, 2, 'say "hi"', 5), (day, 1, None, 7), (day, 3, "Café", 1)],
+                                   "day date, course_id int, name string, value long")
+    got = report_json(report).first().payload
+    assert got == '[{"name":null,"value":7},{"name":"say \\"hi\\"","value":5},{"name":"Café","value":1}]'
+
+
+def test_bus_options_carry_group_offsets_and_topics():
+    from clickflow.sources.streams import kafka_options
+    opts = kafka_options("b1:9092,b2:9092", "access-log, access-log-m", group="clicks",
+                         starting_offsets="earliest", max_offsets_per_trigger=1000)
+    assert opts["subscribe"] == "access-log,access-log-m"
+    assert opts["groupIdPrefix"] == "clicks" and opts["startingOffsets"] == "earliest"
+    assert opts["kafka.bootstrap.servers"] == "b1:9092,b2:9092" and opts["maxOffsetsPerTrigger"] == "1000"
+
+
+def test_preview_orders_then_limits(spark):
+    from clickflow.operators.reports import preview
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 9)], "word string, total long")
+    got = preview(df, 2, [F.col("total").desc(), F.col("word")]).collect()
+    assert [(r.word, r.total) for r in got] == [("c", 9), ("a", 2)]

@@ -14,7 +14,7 @@ from clickflow.sources.streams import stream_landed
 from clickflow.streaming import click_pipeline as cp
 from clickflow.streaming import words as sw
 from clickflow.streaming.runner import run_until_drained
-from clickflow.streaming.sinks import latest_per_key, read_batches, sum_batches, write_batch
+from clickflow.streaming.sinks import compact_batches, latest_per_key, read_batches, sum_batches, write_batch
 from landing import land
 
 UTC = dt.timezone.utc
@@ -167,3 +167,28 @@ def test_fold_by_key_counts_every_put(spark, tmp_path):
     schema = T.StructType([T.StructField("row_key", T.StringType()), T.StructField("puts", T.LongType())])
     got = latest_per_key(spark, out, schema, ["row_key"]).collect()
     assert {r.row_key: r.puts for r in got} == {"u1": 3, "u2": 1, "u3": 1}
+
+
+def test_compaction_keeps_totals_and_ignores_compacted_replays(spark, tmp_path):
+    root = str(tmp_path / "deltas")
+    start, day = dt.datetime(2017, 11, 11), dt.date(2017, 11, 11)
+    keys = ["day", "course_id"]
+
+    def batch(n):
+        return spark.createDataFrame([(start, day, 8, n)], COURSE_DELTAS)
+
+    def total():
+        return sum_batches(spark, root, COURSE_DELTAS, keys, "click_count").first().click_count
+
+    write_batch(batch(1), root, 0)
+    write_batch(batch(2), root, 1)
+    assert compact_batches(spark, root, COURSE_DELTAS, keys, "click_count") == 1
+    assert total() == 3
+    write_batch(batch(4), root, 2)
+    assert total() == 7
+    write_batch(batch(2), root, 1)
+    assert total() == 7
+    assert compact_batches(spark, root, COURSE_DELTAS, keys, "click_count") == 2
+    write_batch(batch(8), root, 3)
+    assert total() == 15
+    assert sum_batches(spark, root, COURSE_DELTAS, keys, "click_count", upto=2).first().click_count == 7
