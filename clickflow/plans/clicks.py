@@ -8,6 +8,8 @@ per-message rows; every later aggregate is combined map-side first.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -152,10 +154,12 @@ def approx_daily_unique_visitors_job(spark: SparkSession, tables_dir: str,
         F.greatest(F.lit(1), F.approx_count_distinct("ip", rsd)).cast("bigint").alias("approx_ips"))
 
 
-# Reference statements of the click reports in DuckDB SQL over the same
-# tables (registered as views under their table names). The tests compare the
-# Spark jobs with them; they share no code with the jobs.
-with open(__file__.rsplit("/", 1)[0] + "/clicks_reference.sql", encoding="utf-8") as _f:
+# The click reports stated in DuckDB SQL over the same tables (registered as
+# views under their table names). The tests compare the Spark jobs with them;
+# they share no code with the jobs. ``PARSED_LOG_SQL`` holds the parsed
+# messages (``parsed``) and course clicks (``clicks``) as common table
+# expressions that each report continues.
+with open(os.path.join(os.path.dirname(__file__), "parsed_access_log.sql"), encoding="utf-8") as _f:
     PARSED_LOG_SQL = _f.read()
 
 DAILY_COURSE_CLICKS_SQL = PARSED_LOG_SQL + """

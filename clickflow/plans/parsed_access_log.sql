@@ -1,5 +1,5 @@
 -- Access-log messages parsed in DuckDB SQL, one row per distinct message.
--- Used by the tests as an independent statement of the click rules.
+-- The tests use it as an independent statement of the click parsing rules.
 WITH msgs AS (
   SELECT topic, kafka_partition, msg_offset, any_value(value) AS value, any_value(arrival_ts) AS arrival_ts
   FROM access_log GROUP BY topic, kafka_partition, msg_offset

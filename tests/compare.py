@@ -59,9 +59,9 @@ def _key(t):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in t)
 
 
-def assert_same_rows(spark_rows: list[tuple], oracle_rows: list[tuple], label: str = "") -> None:
+def assert_same_rows(spark_rows: list[tuple], expected_rows: list[tuple], label: str = "") -> None:
     a = sorted(spark_rows, key=_key)
-    b = sorted(oracle_rows, key=_key)
+    b = sorted(expected_rows, key=_key)
     assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} expected"
     for x, y in zip(a, b):
         assert x == y, f"{label}: {x} != {y}"
