@@ -25,6 +25,12 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def utc_hour(ts) -> Column:
+    """Hour of the day (0-23) of an instant in UTC, whatever the session zone."""
+    micros = F.pmod(F.unix_micros(_as_col(ts)), F.lit(_MICROS_PER_DAY))
+    return F.floor(micros / F.lit(3_600_000_000)).cast("int")
+
+
 def floor_to_seconds(ts, seconds: int) -> Column:
     """Floor an instant to a multiple of ``seconds`` since the epoch (UTC)."""
     step = seconds * 1_000_000

@@ -12,17 +12,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from clickflow.functions.clicks import referer_host_segment
-from clickflow.functions.times import utc_date
+from clickflow.functions.clicks import referer_host_segment, referer_host_url
+from clickflow.functions.times import utc_date, utc_hour
 from clickflow.operators.aggregate import (
     daily_course_clicks,
     daily_referer_clicks,
     share_of_group,
+    share_pct,
 )
 from clickflow.operators.join import dimension_join, label_courses
 from clickflow.operators.parse import course_clicks, parse_clicks
+from clickflow.operators.window import top_k_per_group
 from clickflow.session import use_utc
 from clickflow.sources.tables import MESSAGE_ID, distinct_messages, read_log_table, read_table
 
@@ -109,13 +110,13 @@ def course_click_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_courses_per_day_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most clicked courses of each day; ties go to the smaller id.
 
-    The window runs over per-(day, course) counts, not over clicks.
+    Ranking runs over per-(day, course) counts, in hash slices of the
+    courses, so no single task ranks a whole day.
     """
     daily = daily_course_clicks_job(spark, tables_dir)
-    order = Window.partitionBy("day").orderBy(F.col("click_count").desc(), F.col("course_id").asc())
-    return (daily.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k)
-            .select("day", "rank", "course_id", "click_count"))
+    top = top_k_per_group(daily, ["day"], k, [F.col("click_count").desc(), F.col("course_id").asc()],
+                          spread_by=["course_id"])
+    return top.select("day", "rank", "course_id", "click_count")
 
 
 def unlabelled_course_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,6 +155,55 @@ def approx_daily_unique_visitors_job(spark: SparkSession, tables_dir: str,
         F.greatest(F.lit(1), F.approx_count_distinct("ip", rsd)).cast("bigint").alias("approx_ips"))
 
 
+def hourly_course_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per course and hour of the log's own time (UTC), for intraday charts."""
+    clicks = clicks_from_log(spark, tables_dir, ["day", "event_time", "course_id"])
+    return clicks.groupBy("day", utc_hour("event_time").alias("hour"), "course_id") \
+        .agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def daily_status_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per day and HTTP status, to watch error pages that still count as clicks."""
+    clicks = clicks_from_log(spark, tables_dir, ["day", "status_code"])
+    return clicks.groupBy("day", "status_code").agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def top_client_ips_per_day_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` client IPs with the most course clicks each day and their share of the day.
+
+    Finds crawlers. Ties go to the smaller IP text; the share is half-up to 2
+    places. A day can hold hundreds of millions of IPs, so ranking runs in
+    hash slices of the IPs before the final per-day ranking.
+    """
+    clicks = clicks_from_log(spark, tables_dir, ["day", "ip"])
+    per_ip = clicks.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("click_count"))
+    day_totals = per_ip.groupBy("day").agg(F.sum("click_count").alias("__day_total"))
+    top = top_k_per_group(per_ip, ["day"], k, [F.col("click_count").desc(), F.col("ip").asc()],
+                          spread_by=["ip"])
+    return (top.join(day_totals, "day")
+            .select("day", "rank", "ip", "click_count", share_pct("click_count", "__day_total").alias("pct")))
+
+
+def referer_site_daily_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per day per referring host name in its URL form (lower case,
+    no port or user info), so variants of one site count together; '' is direct
+    or non-URL traffic."""
+    clicks = clicks_from_log(spark, tables_dir, ["day", "referer"])
+    sites = clicks.select("day", referer_host_url("referer").alias("host"))
+    return sites.groupBy("day", "host").agg(F.count(F.lit(1)).alias("click_count"))
+
+
+def course_category_daily_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per day per course category; courses missing from the catalog (or
+    without a category) fall under a NULL category."""
+    daily = daily_course_clicks_job(spark, tables_dir)
+    catalog = read_table(spark, tables_dir, "course_catalog").select("course_id", "category")
+    labelled = dimension_join(daily, catalog, ["course_id"])
+    return labelled.groupBy("day", "category").agg(
+        F.sum("click_count").cast("bigint").alias("click_count"),
+        F.count(F.lit(1)).alias("courses"))
+
+
 # The click reports stated in DuckDB SQL over the same tables (registered as
 # views under their table names). The tests compare the Spark jobs with them;
 # they share no code with the jobs. ``PARSED_LOG_SQL`` holds the parsed
@@ -222,3 +272,36 @@ SELECT day, count(*) AS click_count,
        max(CAST(floor((epoch_us(arrival_ts) - epoch_us(event_time)) / 1000000.0) AS BIGINT)) AS max_delay_s
 FROM clicks GROUP BY day
 """
+
+HOURLY_COURSE_CLICKS_SQL = PARSED_LOG_SQL + """
+SELECT day, CAST(hour(event_time) AS INTEGER) AS hour, course_id, count(*) AS click_count
+FROM clicks GROUP BY 1, 2, 3
+"""
+
+DAILY_STATUS_CLICKS_SQL = PARSED_LOG_SQL + """
+SELECT day, status_code, count(*) AS click_count FROM clicks GROUP BY 1, 2
+"""
+
+TOP_CLIENT_IPS_PER_DAY_SQL = PARSED_LOG_SQL + """
+, n AS (SELECT day, ip, count(*) AS click_count FROM clicks GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY click_count DESC, ip COLLATE "C") AS INTEGER) AS rank,
+             sum(click_count) OVER (PARTITION BY day) AS total FROM n)
+SELECT day, rank, ip, click_count,
+       CAST((20000 * click_count + total) // (2 * total) AS DOUBLE) / 100 AS pct
+FROM r WHERE rank <= 5
+"""
+
+REFERER_SITE_DAILY_CLICKS_SQL = PARSED_LOG_SQL + """
+SELECT day,
+       CASE WHEN regexp_matches(referer, '^[A-Za-z0-9+.\\-]+://')
+            THEN lower(split_part(regexp_replace(regexp_extract(referer, '^[A-Za-z0-9+.\\-]+://([^/?#]*)', 1), '^.*@', ''), ':', 1))
+            ELSE '' END AS host,
+       count(*) AS click_count
+FROM clicks GROUP BY 1, 2
+"""
+
+COURSE_CATEGORY_DAILY_CLICKS_SQL = PARSED_LOG_SQL + """
+, n AS (SELECT day, course_id, count(*) AS click_count FROM clicks GROUP BY 1, 2)
+SELECT n.day, k.category, CAST(sum(n.click_count) AS BIGINT) AS click_count, count(*) AS courses
+FROM n LEFT JOIN course_catalog k ON k.course_id = n.course_id GROUP BY 1, 2
+"""

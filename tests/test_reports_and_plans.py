@@ -129,3 +129,19 @@ def test_preview_orders_then_limits(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 9)], "word string, total long")
     got = preview(df, 2, [F.col("total").desc(), F.col("word")]).collect()
     assert [(r.word, r.total) for r in got] == [("c", 9), ("a", 2)]
+
+
+def test_two_stage_top_k_matches_a_plain_sort(spark):
+    from clickflow.operators.window import top_k_per_group
+    # Made-up counts: one group far larger than the rest, with ties on the count.
+    rows = [("big", f"k{i:03d}", i % 7) for i in range(300)] + [("small", "a", 1), ("small", "b", 1)]
+    df = spark.createDataFrame(rows, "g string, key string, n long")
+    order = [F.col("n").desc(), F.col("key").asc()]
+    for buckets in (1, 3, 16):
+        got = top_k_per_group(df, ["g"], 4, order, spread_by=["key"], buckets=buckets).collect()
+        got = sorted((r.g, r.rank, r.key, r.n) for r in got)
+        expected = []
+        for g in ("big", "small"):
+            members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:4]
+            expected += [(g, i + 1, r[1], r[2]) for i, r in enumerate(members)]
+        assert got == sorted(expected)
