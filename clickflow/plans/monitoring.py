@@ -47,7 +47,7 @@ def agent_event_counts_by_host_job(spark: SparkSession, tables_dir: str) -> Data
     """Landed agent events per sending host and landing day (UTC); every row counts."""
     events = read_table(spark, tables_dir, "agent_events").select(
         utc_date("landed_ts").alias("day"),
-        F.col("headers").getItem("host").alias("host"),
+        F.try_element_at("headers", F.lit("host")).alias("host"),
         (F.octet_length("body") == 0).alias("__empty"))
     return events.groupBy("day", "host").agg(
         F.count(F.lit(1)).alias("events"),

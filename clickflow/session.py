@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +71,31 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+_shipped_to: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Functions that run inside Python workers (the fold-by-key update) are
+    pickled by reference to their module, so workers must be able to import
+    ``clickflow``. Where it is not installed on the workers, the package is
+    zipped and added with ``addPyFile``, which Spark copies to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped_to:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="clickflow-ship-"), "clickflow.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _shipped_to.add(app)

@@ -21,6 +21,7 @@ from clickflow.functions.times import floor_to_seconds
 from clickflow.operators.join import exclude_blacklisted
 from clickflow.operators.words import key_by_field, tokenize
 from clickflow.schemas import INTERVAL_WORDS, WORD_TOTALS
+from clickflow.session import ship_package
 from clickflow.streaming.runner import run_until_drained, start_foreach_batch, trigger_options
 from clickflow.streaming.sinks import latest_batch, sum_batches, write_batch
 
@@ -126,6 +127,7 @@ def start_fold_by_key(rows: DataFrame, keys: list[str], update, out: str, checkp
     ``update(key, chunks, state)`` runs only for keys with new rows and emits
     their new state; each batch's emitted rows go to their own folder.
     """
+    ship_package(rows.sparkSession)
     folded = rows.groupBy(*keys).applyInPandasWithState(
         update, output_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
     return start_foreach_batch(folded, lambda df, bid: write_batch(df, out, bid), checkpoint,
