@@ -192,3 +192,26 @@ def test_compaction_keeps_totals_and_ignores_compacted_replays(spark, tmp_path):
     write_batch(batch(8), root, 3)
     assert total() == 15
     assert sum_batches(spark, root, COURSE_DELTAS, keys, "click_count", upto=2).first().click_count == 7
+
+
+def test_text_folder_stream_backfills_files_one_per_trigger(spark, tmp_path):
+    import os
+    import time as _time
+    from clickflow.sources.streams import stream_text_dir
+    folder, out, ckpt = (str(tmp_path / n) for n in ("texts", "out", "ckpt"))
+    os.makedirs(folder)
+    base = int(_time.time()) // 5 * 5 - 600
+    # Made-up text files, already present when the stream starts.
+    for i, content in enumerate(["a b\nb\n", "c  a\n\n", "a\n"]):
+        path = os.path.join(folder, f"part-{i}.txt")
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write(content)
+        os.utime(path, (base + 10 * i, base + 10 * i))
+    query = sw.start_interval_word_counts(stream_text_dir(spark, folder, max_files=1), out, ckpt, trigger=None)
+    run_until_drained(query)
+    got = {(r.interval_start, r.word): r.total for r in sw.interval_word_totals(spark, out).collect()}
+    start = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=base)
+    step = dt.timedelta(seconds=10)
+    assert got == {(start, "a"): 1, (start, "b"): 2, (start + step, "c"): 1, (start + step, ""): 2,
+                   (start + step, "a"): 1, (start + 2 * step, "a"): 1}
+    assert read_batches(spark, out, sw.INTERVAL_WORDS).select("batch_id").distinct().count() == 3
