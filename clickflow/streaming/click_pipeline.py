@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.clicks import referer_host_segment
 from clickflow.functions.times import floor_to_seconds, utc_date
-from clickflow.operators.parse import course_clicks, parse_clicks
+from clickflow.operators.parse import parse_clicks
 from clickflow.schemas import COURSE_DELTAS, REFERER_DELTAS, REJECTS
 from clickflow.sources.tables import MESSAGE_ID
 from clickflow.streaming.runner import run_until_drained, start_foreach_batch
@@ -61,18 +61,26 @@ def unique_messages(envelopes: DataFrame, copy_window: str = "1 hour") -> DataFr
 
 
 def process_click_batch(batch: DataFrame, batch_id: int, store: CounterStore) -> None:
-    """Parse one batch once and write its rejects and both sets of click deltas."""
+    """Parse one batch once and write its rejects and both sets of click deltas.
+
+    What is cached between the writes is narrow: the raw line is kept only for
+    rejected rows, and clicks are reduced to (arrival minute, day, host,
+    course) before the cache.
+    """
     parsed = parse_clicks(batch.select(*MESSAGE_ID, "value", "arrival_ts"),
-                          keep=MESSAGE_ID + ["value", "arrival_ts"]).persist()
+                          keep=MESSAGE_ID + ["value", "arrival_ts"])
+    is_click = F.col("error").isNull() & (F.col("course_id") != 0)
+    narrow = parsed.select(
+        *MESSAGE_ID, "error", is_click.alias("__click"),
+        F.when(F.col("error").isNotNull(), F.col("value")).alias("value"),
+        F.when(is_click, floor_to_seconds("arrival_ts", BATCH_SECONDS)).alias("batch_start"),
+        F.when(is_click, utc_date("event_time")).alias("day"),
+        F.when(is_click, referer_host_segment("referer")).alias("host"),
+        "course_id").persist()
     try:
-        rejected = parsed.where(F.col("error").isNotNull()).select(*MESSAGE_ID, "value", "error")
+        rejected = narrow.where(F.col("error").isNotNull()).select(*MESSAGE_ID, "value", "error")
         write_batch(rejected, store.rejects, batch_id)
-        clicks = course_clicks(parsed).select(
-            floor_to_seconds("arrival_ts", BATCH_SECONDS).alias("batch_start"),
-            utc_date("event_time").alias("day"),
-            referer_host_segment("referer").alias("host"),
-            "course_id")
-        by_host = clicks.groupBy("batch_start", "day", "host", "course_id").agg(
+        by_host = narrow.where(F.col("__click")).groupBy("batch_start", "day", "host", "course_id").agg(
             F.count(F.lit(1)).alias("click_count")).persist()
         try:
             write_batch(by_host, store.referer_deltas, batch_id)
@@ -82,7 +90,7 @@ def process_click_batch(batch: DataFrame, batch_id: int, store: CounterStore) ->
         finally:
             by_host.unpersist()
     finally:
-        parsed.unpersist()
+        narrow.unpersist()
 
 
 def start_click_pipeline(envelopes: DataFrame, store: CounterStore, checkpoint: str,
