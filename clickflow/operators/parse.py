@@ -1,8 +1,9 @@
 """Parsing access lines into typed click records.
 
-``parse_clicks`` is a single narrow projection (no shuffle). The parsed
-columns are produced through a one-row ``inline`` so that later filters on
-``error`` or ``course_id`` cannot be pushed beneath the parse and repeat it.
+``parse_clicks`` is a chain of narrow projections (no shuffle), all inside
+one whole-stage code generation span. The parsed columns come out of a
+one-row ``inline`` so that later filters on ``error`` or ``course_id`` cannot
+be pushed beneath the parse and repeat it.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ from clickflow.functions.clicks import (
     request_path,
     strict_int,
 )
-from clickflow.functions.times import strict_log_time
-from clickflow.functions.times import utc_date
+from clickflow.functions.times import strict_log_time, utc_date
 
 PARSED_COLUMNS = ["ip", "event_time", "course_id", "status_code", "referer", "error"]
 

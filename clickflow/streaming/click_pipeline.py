@@ -55,7 +55,14 @@ class CounterStore:
 
 
 def unique_messages(envelopes: DataFrame, copy_window: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of a message within ``copy_window`` of arrival time."""
+    """Drop redelivered copies of a message within ``copy_window`` of arrival time.
+
+    Copies carry their original's arrival time, so a copy that turns up after
+    the window has passed is dropped as late rather than counted twice. The
+    window must exceed the largest lag between bus partitions being consumed,
+    because a line older than the newest arrival seen minus the window is
+    treated as such a copy. State holds one key per message in the window.
+    """
     return (envelopes.withWatermark("arrival_ts", copy_window)
             .dropDuplicatesWithinWatermark(MESSAGE_ID))
 
