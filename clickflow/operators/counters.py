@@ -70,3 +70,21 @@ def upsert_cells(current: DataFrame | None, puts: DataFrame) -> DataFrame:
         F.max(F.struct("version", "value")).alias("__w"))
     return best.select("row_key", "family", "qualifier",
                        F.col("__w.value").alias("value"), F.col("__w.version").alias("version"))
+
+
+def scan_counters(spark, path: str, day=None, prefix: str | None = None,
+                  table: str | None = COURSE_TABLE) -> DataFrame:
+    """Stored counter cells at ``path`` whose row key starts with ``prefix`` or ``day``.
+
+    ``day`` (a date) becomes the prefix ``yyyyMMdd_``; a prefix like '201806'
+    selects a month. The prefix filter is pushed into the Parquet scan. Rows
+    come back with typed ``day``, ``host`` and ``course_id``.
+    """
+    cells = spark.read.parquet(path)
+    if table is not None:
+        cells = cells.where(F.col("counter_table") == table)
+    if day is not None:
+        cells = counters_with_prefix(cells, day.strftime("%Y%m%d") + "_")
+    if prefix is not None:
+        cells = counters_with_prefix(cells, prefix)
+    return split_row_key(cells)

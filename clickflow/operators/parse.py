@@ -76,7 +76,7 @@ def parse_clicks(lines: DataFrame, value_col: str = "value", keep: list[str] | N
     return judged.select(*keep, F.inline(F.array(record)))
 
 
-def course_clicks(parsed: DataFrame) -> DataFrame:
+def filter_course_clicks(parsed: DataFrame) -> DataFrame:
     """Parsed lines that are course-page clicks: no error and course id not 0.
 
     Status and method play no part: 404s, POSTs, negative ids and '/classic/'
@@ -95,7 +95,7 @@ def with_host(clicks: DataFrame, col: str = "referer") -> DataFrame:
     return clicks.withColumn("host", referer_host_segment(col))
 
 
-def referred_clicks(clicks: DataFrame, keep_direct: bool = False) -> DataFrame:
+def filter_referred(clicks: DataFrame, keep_direct: bool = False) -> DataFrame:
     """Clicks from another site; with ``keep_direct`` every click passes.
 
     Direct traffic has the empty host.

@@ -22,7 +22,7 @@ from clickflow.operators.aggregate import (
     share_pct,
 )
 from clickflow.operators.join import dimension_join, label_courses
-from clickflow.operators.parse import course_clicks, parse_clicks
+from clickflow.operators.parse import filter_course_clicks, parse_clicks
 from clickflow.operators.window import top_k_per_group
 from clickflow.session import use_utc
 from clickflow.sources.tables import MESSAGE_ID, distinct_messages, read_log_table, read_table
@@ -44,7 +44,7 @@ def clicks_from_log(spark: SparkSession, tables_dir: str, columns: list[str],
     derived on request). The parse runs before the dedup so that the shuffle
     carries a few narrow columns instead of whole lines.
     """
-    clicks = course_clicks(parsed_log(spark, tables_dir, extra))
+    clicks = filter_course_clicks(parsed_log(spark, tables_dir, extra))
     if "day" in columns:
         clicks = clicks.withColumn("day", utc_date("event_time"))
     if "host" in columns:

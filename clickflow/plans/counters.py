@@ -11,12 +11,13 @@ from clickflow.operators.counters import (
     COURSE_TABLE,
     REFERER_TABLE,
     counters_with_prefix,
+    scan_counters,
     split_row_key,
     upsert_cells,
 )
 from clickflow.operators.join import label_courses, lookup_counters
 from clickflow.operators.reports import report_json
-from clickflow.session import fresh_dir
+from clickflow.session import fresh_dir, table_path
 from clickflow.sources.tables import read_table
 
 # Day and month the report jobs show when called without arguments.
@@ -41,15 +42,13 @@ def split_row_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_counters_job(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_MONTH_PREFIX,
                       table: str = COURSE_TABLE) -> DataFrame:
     """Course counters whose row key starts with ``prefix``, with their day."""
-    cells = read_table(spark, tables_dir, "counter_cells").where(F.col("counter_table") == table)
-    return split_row_key(counters_with_prefix(cells, prefix)).select("row_key", "day", "click_count")
+    cells = scan_counters(spark, table_path(tables_dir, "counter_cells"), prefix=prefix, table=table)
+    return cells.select("row_key", "day", "click_count")
 
 
 def daily_report(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_REPORT_DAY) -> DataFrame:
     """One day's course counters labelled with course names (``course_id, name, value``)."""
-    prefix = day.strftime("%Y%m%d") + "_"
-    cells = read_table(spark, tables_dir, "counter_cells").where(F.col("counter_table") == COURSE_TABLE)
-    counters = split_row_key(counters_with_prefix(cells, prefix))
+    counters = scan_counters(spark, table_path(tables_dir, "counter_cells"), day=day)
     catalog = read_table(spark, tables_dir, "course_catalog")
     return label_courses(counters.select("course_id", F.col("click_count").alias("value")), catalog) \
         .select("course_id", "name", "value")

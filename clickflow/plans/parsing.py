@@ -20,7 +20,7 @@ from clickflow.functions.clicks import (
     request_path,
 )
 from clickflow.functions.times import compact_log_time, day_key, strict_log_time, utc_date
-from clickflow.operators.parse import course_clicks, line_parts, parse_clicks
+from clickflow.operators.parse import filter_course_clicks, line_parts, parse_clicks
 from clickflow.plans.clicks import PARSED_LOG_SQL, parsed_log
 from clickflow.session import fresh_dir, use_utc
 from clickflow.sources.tables import MESSAGE_ID, distinct_messages, read_log_table
@@ -49,12 +49,12 @@ def parse_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_course_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages that are course-page clicks, as typed records."""
-    return distinct_messages(course_clicks(_parsed(spark, tables_dir)).drop("error"))
+    return distinct_messages(filter_course_clicks(_parsed(spark, tables_dir)).drop("error"))
 
 
 def filter_referred_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Course clicks that came from another site (non-empty referer host)."""
-    clicks = course_clicks(_parsed(spark, tables_dir))
+    clicks = filter_course_clicks(_parsed(spark, tables_dir))
     referred = (clicks.select(*MESSAGE_ID, utc_date("event_time").alias("day"), "course_id",
                               referer_host_segment("referer").alias("host"))
                 .where(F.col("host") != ""))
@@ -124,7 +124,7 @@ def referer_host_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_row_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored-counter row keys of each course click: ``day_course`` and ``day_host_course``."""
-    clicks = course_clicks(_parsed(spark, tables_dir))
+    clicks = filter_course_clicks(_parsed(spark, tables_dir))
     day = day_key(utc_date("event_time"))
     course = F.col("course_id").cast("string")
     return distinct_messages(clicks.select(
@@ -224,7 +224,7 @@ FROM clicks
 
 CLICK_LINE_ACCOUNTING_SQL = PARSED_LOG_SQL + """
 SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_day, count(*) AS lines,
-       count(*) FILTER (WHERE error IS NULL AND course_id <> 0) AS course_clicks,
+       count(*) FILTER (WHERE error IS NULL AND course_id <> 0) AS filter_course_clicks,
        count(*) FILTER (WHERE error IS NULL AND course_id = 0) AS other_lines,
        count(error) AS rejected,
        count(*) FILTER (WHERE error = 'too_few_fields') AS too_few_fields,

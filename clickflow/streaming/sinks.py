@@ -32,6 +32,16 @@ def write_batch(rows: DataFrame, root: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def increment_counters(deltas: DataFrame, root: str, batch_id: int) -> None:
+    """Add one batch's counter deltas to the store at ``root``.
+
+    A missing counter starts at 0; re-running the same batch id replaces its
+    deltas, so a retried batch adds nothing twice. Read totals with
+    ``sum_batches``.
+    """
+    write_batch(deltas, root, batch_id)
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All batch outputs under ``root`` with a ``batch_id`` column.
 

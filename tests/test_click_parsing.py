@@ -15,7 +15,7 @@ from clickflow.functions.clicks import (
 from clickflow.functions.times import compact_log_time, strict_log_time
 from clickflow.operators.aggregate import daily_course_clicks, daily_referer_clicks
 from clickflow.operators.counters import course_row_key, referer_row_key
-from clickflow.operators.parse import course_clicks, parse_clicks, with_click_day, with_host
+from clickflow.operators.parse import filter_course_clicks, parse_clicks, with_click_day, with_host
 
 # Made-up access lines covering each outcome: ip, time, request, status, referer.
 EDGE_LINES = [
@@ -57,7 +57,7 @@ def test_on_error_fail_raises(spark, edge_log):
 
 
 def test_course_and_referer_counts(edge_log):
-    clicks = with_host(with_click_day(course_clicks(parse_clicks(edge_log))))
+    clicks = with_host(with_click_day(filter_course_clicks(parse_clicks(edge_log))))
     by_course = {(r.day, r.course_id): r.click_count for r in daily_course_clicks(clicks).collect()}
     assert by_course == {(dt.date(2017, 10, 22), 130): 2, (dt.date(2017, 10, 22), 7): 1,
                          (dt.date(2017, 10, 23), 130): 1}
@@ -125,3 +125,21 @@ def test_times_do_not_depend_on_session_zone(spark):
         assert df.select(F.unix_millis(strict_log_time("t")).alias("ms")).first().ms == 1508683561000
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_table_level_field_helpers(spark):
+    from clickflow.operators.fields import (
+        with_compact_time, with_course_id, with_day, with_epoch_millis, with_referer_host,
+        with_request_path, with_row_key)
+    line = "\t".join(EDGE_LINES[3])
+    df = spark.createDataFrame([(line, "2017-10-22 10:00:00")], "value string, time string")
+    df = with_request_path(df)
+    df = with_course_id(df)
+    df = with_epoch_millis(with_compact_time(with_day(df)))
+    df = with_referer_host(df.withColumn("referer", F.lit("http://u@A.example:8080/x")), mode="url")
+    df = with_row_key(with_row_key(df, out="course_key"), host="host", out="search_key")
+    row = df.first()
+    assert (row.path, row.course_id, row.compact_time, row.day) == (
+        "/classic/007.html", 7, "20171022100000", dt.date(2017, 10, 22))
+    assert row.epoch_ms == 1508666400000 and row.host == "a.example"
+    assert (row.course_key, row.search_key) == ("20171022_7", "20171022_a.example_7")
