@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+# Hash buckets a large blacklist is replicated into when it cannot be broadcast.
+DEFAULT_SALT_BUCKETS = 32
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether a static frame has at most ``max_rows`` rows (a count that stops early)."""
+    return not df.isStreaming and df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     Streaming frames are returned as they are; only static sides are checked.
     """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def dimension_join(facts: DataFrame, dimension: DataFrame, keys: list[str],
@@ -46,14 +51,27 @@ def label_courses(counts: DataFrame, courses: DataFrame, name_col: str = "name",
 
 
 def exclude_blacklisted(lines: DataFrame, blacklist: DataFrame, key: str = "key",
-                        list_key: str = "name", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        list_key: str = "name", max_rows: int = DEFAULT_BROADCAST_ROWS,
+                        salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Drop rows whose ``key`` equals a blacklist entry exactly (an anti join).
 
     Comparison is case-sensitive with no trimming; repeated list entries change
     nothing; rows with a NULL key are kept; repeated lines stay repeated.
+
+    A blacklist within ``max_rows`` is broadcast. A larger one is joined on
+    (key, salt): each line gets a salt from a hash of its columns and its
+    position in its input split, and every blacklist entry is repeated once
+    per salt, so the lines of one very frequent name, even identical repeated
+    lines, are spread over ``salt_buckets`` tasks. Since every salt carries
+    the whole blacklist, the salt never changes which lines are kept.
     """
     names = blacklist.select(F.col(list_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return lines.join(bounded_broadcast(names, max_rows), key, "left_anti")
+    if fits_broadcast(names, max_rows):
+        return lines.join(F.broadcast(names), key, "left_anti")
+    salt = F.pmod(F.xxhash64(*lines.columns, F.monotonically_increasing_id()), F.lit(salt_buckets))
+    salted_lines = lines.withColumn("__salt", salt)
+    salted_names = names.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    return salted_lines.join(salted_names, [key, "__salt"], "left_anti").drop("__salt")
 
 
 def lookup_counters(counters: DataFrame, wanted: DataFrame, keys: list[str],

@@ -145,3 +145,17 @@ def test_two_stage_top_k_matches_a_plain_sort(spark):
             members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:4]
             expected += [(g, i + 1, r[1], r[2]) for i, r in enumerate(members)]
         assert got == sorted(expected)
+
+
+def test_salted_blacklist_matches_broadcast_one(spark):
+    # Made-up user lines: one very frequent blocked name, repeats and a NULL key.
+    lines = spark.createDataFrame(
+        [(i, f"{i},{'hot' if i % 3 else 'ok' + str(i % 5)}") for i in range(200)] + [(999, "999")],
+        "line_id long, value string")
+    blocked = spark.createDataFrame([("hot",), ("ok1",), ("hot",)], "name string")
+    keyed = key_by_field(lines)
+    broadcast = exclude_blacklisted(keyed, blocked).select("line_id", "value")
+    salted = exclude_blacklisted(keyed, blocked, max_rows=1, salt_buckets=4).select("line_id", "value")
+    assert "BroadcastHashJoin" not in _plan(salted)
+    assert sorted(salted.collect()) == sorted(broadcast.collect())
+    assert {r.value for r in salted.collect()} >= {"999", "0,ok0"}
