@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.clicks import referer_host_segment, referer_host_url
 from clickflow.functions.times import utc_date, utc_hour
 from clickflow.operators.aggregate import (
+    approx_distinct,
     daily_course_clicks,
     daily_referer_clicks,
     share_of_group,
@@ -142,17 +143,17 @@ def late_click_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(delay).cast("bigint").alias("max_delay_s"))
 
 
-def approx_daily_unique_visitors_job(spark: SparkSession, tables_dir: str,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Distinct client IPs per (day, course), estimated with HyperLogLog++.
+def approx_daily_unique_visitors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct client IPs per (day, course), estimated with an HLL sketch.
 
     Sketches merge map-side, so a busy crawler or a hot course costs no more
-    than any other group. ``rsd`` is the target relative standard deviation.
+    than any other group; the estimate is within about 0.8% (one standard
+    error) and exact for small groups.
     """
     clicks = clicks_from_log(spark, tables_dir, ["day", "course_id", "ip"])
     return clicks.groupBy("day", "course_id").agg(
         F.count(F.lit(1)).alias("click_count"),
-        F.greatest(F.lit(1), F.approx_count_distinct("ip", rsd)).cast("bigint").alias("approx_ips"))
+        F.greatest(F.lit(1), approx_distinct("ip")).cast("bigint").alias("approx_ips"))
 
 
 def hourly_course_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,3 +102,14 @@ def test_approx_distinct_words_within_five_percent(spark, tables):
         tokens, distinct = exact[r.file_name]
         assert r.tokens == tokens
         assert abs(r.approx_words - distinct) <= max(0.05 * distinct, 0.5)
+
+
+def test_distinct_sketch_counts_empty_strings_and_stays_close(spark):
+    from pyspark.sql import functions as F
+    from clickflow.operators.aggregate import approx_distinct
+    # Made-up values: small groups with '' and ' x' variants, and one large group.
+    rows = [("small", v) for v in ["", "", " x", "x", "X"]] + [("big", f"v{i}") for i in range(60000)]
+    df = spark.createDataFrame(rows, "g string, v string")
+    got = {r.g: r.n for r in df.groupBy("g").agg(approx_distinct("v").alias("n")).collect()}
+    assert got["small"] == 4
+    assert abs(got["big"] - 60000) <= 0.05 * 60000
