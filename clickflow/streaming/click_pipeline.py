@@ -72,7 +72,8 @@ def process_click_batch(batch: DataFrame, batch_id: int, store: CounterStore) ->
 
     What is cached between the writes is narrow: the raw line is kept only for
     rejected rows, and clicks are reduced to (arrival minute, day, host,
-    course) before the cache.
+    course) before the cache. A batch with no rows (Spark runs one when only
+    the watermark moved) writes nothing.
     """
     parsed = parse_clicks(batch.select(*MESSAGE_ID, "value", "arrival_ts"),
                           keep=MESSAGE_ID + ["value", "arrival_ts"])
@@ -85,6 +86,8 @@ def process_click_batch(batch: DataFrame, batch_id: int, store: CounterStore) ->
         F.when(is_click, referer_host_segment("referer")).alias("host"),
         "course_id").persist()
     try:
+        if narrow.isEmpty():
+            return
         rejected = narrow.where(F.col("error").isNotNull()).select(*MESSAGE_ID, "value", "error")
         write_batch(rejected, store.rejects, batch_id)
         by_host = narrow.where(F.col("__click")).groupBy("batch_start", "day", "host", "course_id").agg(

@@ -48,9 +48,15 @@ def start_interval_word_counts(lines: DataFrame, out: str, checkpoint: str,
     """Count words per interval of each micro-batch into ``out`` (one folder per batch)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = count_interval_words(interval_tokens(batch, value_col, arrival_col, sep))
-        write_batch(counts, out, batch_id)
-        if show:
+        if not show:
+            write_batch(counts, out, batch_id)
+            return
+        counts = counts.persist()
+        try:
+            write_batch(counts, out, batch_id)
             counts.orderBy(F.col("total").desc(), "word").show(10, truncate=False)
+        finally:
+            counts.unpersist()
     return start_foreach_batch(lines, handle, checkpoint, trigger)
 
 
