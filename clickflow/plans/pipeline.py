@@ -20,11 +20,15 @@ from clickflow.streaming import click_pipeline as cp
 
 def click_counter_app(spark: SparkSession, brokers: str, group: str, topics: str,
                       store_root: str, checkpoint: str, trigger: str = "60 seconds"):
-    """Live job: subscribe to the access-log topics and keep both counter stores current."""
+    """Live job: subscribe to the access-log topics and keep both counter stores current.
+
+    Offsets are tracked in the checkpoint, so each is read once per query and
+    copies are dropped within each batch, without per-message state.
+    """
     use_utc(spark)
     stream = stream_kafka(spark, brokers, topics, group=group, starting_offsets="earliest")
     return cp.start_click_pipeline(stream.withColumn("value", F.col("value").cast("string")),
-                                   cp.CounterStore(store_root), checkpoint, trigger)
+                                   cp.CounterStore(store_root), checkpoint, trigger, copies="batch")
 
 
 def drain_landed_log(spark: SparkSession, tables_dir: str) -> cp.CounterStore:

@@ -19,13 +19,18 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files: int | None = None) -> DataFrame:
     """Stream the Parquet table ``<tables_dir>/<name>.parquet`` with its declared schema.
 
-    New files matching the table name in that folder are picked up as they
-    land; files already present are read first (backfill).
+    A table written by Spark is a folder of part files; new files landing in
+    it are picked up as they arrive, and files already present are read
+    first (backfill). A table kept as a single local file is streamed from
+    its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(os.path.dirname(table_path(tables_dir, name)) or ".")
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def stream_landed(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from clickflow.functions.clicks import referer_host_segment
 from clickflow.functions.times import floor_to_seconds, utc_date
 from clickflow.operators.parse import parse_clicks
 from clickflow.schemas import COURSE_DELTAS, REFERER_DELTAS, REJECTS
-from clickflow.sources.tables import MESSAGE_ID
+from clickflow.sources.tables import MESSAGE_ID, distinct_messages
 from clickflow.streaming.runner import run_until_drained, start_foreach_batch
 from clickflow.streaming.sinks import read_batches, sum_batches, write_batch
 
@@ -67,13 +67,15 @@ def unique_messages(envelopes: DataFrame, copy_window: str = "1 hour") -> DataFr
             .dropDuplicatesWithinWatermark(MESSAGE_ID))
 
 
-def process_click_batch(batch: DataFrame, batch_id: int, store: CounterStore) -> None:
+def process_click_batch(batch: DataFrame, batch_id: int, store: CounterStore,
+                        dedup_in_batch: bool = False) -> None:
     """Parse one batch once and write its rejects and both sets of click deltas.
 
     What is cached between the writes is narrow: the raw line is kept only for
     rejected rows, and clicks are reduced to (arrival minute, day, host,
     course) before the cache. A batch with no rows (Spark runs one when only
-    the watermark moved) writes nothing.
+    the watermark moved) writes nothing. With ``dedup_in_batch`` copies are
+    dropped here, after the narrowing, with a plain batch aggregate.
     """
     parsed = parse_clicks(batch.select(*MESSAGE_ID, "value", "arrival_ts"),
                           keep=MESSAGE_ID + ["value", "arrival_ts"])
@@ -84,7 +86,10 @@ def process_click_batch(batch: DataFrame, batch_id: int, store: CounterStore) ->
         F.when(is_click, floor_to_seconds("arrival_ts", BATCH_SECONDS)).alias("batch_start"),
         F.when(is_click, utc_date("event_time")).alias("day"),
         F.when(is_click, referer_host_segment("referer")).alias("host"),
-        "course_id").persist()
+        "course_id")
+    if dedup_in_batch:
+        narrow = distinct_messages(narrow)
+    narrow = narrow.persist()
     try:
         if narrow.isEmpty():
             return
@@ -105,18 +110,32 @@ def process_click_batch(batch: DataFrame, batch_id: int, store: CounterStore) ->
 
 def start_click_pipeline(envelopes: DataFrame, store: CounterStore, checkpoint: str,
                          trigger: str | None = f"{BATCH_SECONDS} seconds",
-                         copy_window: str = "1 hour"):
-    """Start the pipeline on a stream of envelopes; returns the running query."""
-    unique = unique_messages(envelopes.select(*MESSAGE_ID, "value", "arrival_ts"), copy_window)
+                         copy_window: str = "1 hour", copies: str = "state"):
+    """Start the pipeline on a stream of envelopes; returns the running query.
+
+    ``copies`` says where redelivered copies can be:
+
+    * ``"state"`` (landed files, where a message can land twice in different
+      files): copies are dropped across batches with watermark-bounded state;
+    * ``"batch"`` (a bus read with checkpointed offsets, where an offset is
+      read once per query and a replayed batch overwrites its own output):
+      copies are dropped within each batch only, with no state per message.
+    """
+    envelopes = envelopes.select(*MESSAGE_ID, "value", "arrival_ts")
+    if copies == "state":
+        stream, in_batch = unique_messages(envelopes, copy_window), False
+    elif copies == "batch":
+        stream, in_batch = envelopes, True
+    else:
+        raise ValueError("copies must be 'state' or 'batch'")
     return start_foreach_batch(
-        unique, lambda df, bid: process_click_batch(df, bid, store), checkpoint, trigger,
-        name=None)
+        stream, lambda df, bid: process_click_batch(df, bid, store, in_batch), checkpoint, trigger)
 
 
 def run_click_pipeline(envelopes: DataFrame, store: CounterStore, checkpoint: str,
-                       copy_window: str = "1 hour") -> None:
+                       copy_window: str = "1 hour", copies: str = "state") -> None:
     """Drain everything available through the pipeline (backfill or catch-up run)."""
-    run_until_drained(start_click_pipeline(envelopes, store, checkpoint, None, copy_window))
+    run_until_drained(start_click_pipeline(envelopes, store, checkpoint, None, copy_window, copies))
 
 
 def course_deltas(spark: SparkSession, store: CounterStore) -> DataFrame:

@@ -215,3 +215,23 @@ def test_text_folder_stream_backfills_files_one_per_trigger(spark, tmp_path):
     assert got == {(start, "a"): 1, (start, "b"): 2, (start + step, "c"): 1, (start + step, ""): 2,
                    (start + step, "a"): 1, (start + 2 * step, "a"): 1}
     assert read_batches(spark, out, sw.INTERVAL_WORDS).select("batch_id").distinct().count() == 3
+
+
+def test_in_batch_copy_mode_counts_copies_inside_a_batch_once(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "run")
+    land(landing, "all.parquet", _envelopes(FILE_1 + FILE_2 + FILE_3), 100)
+    store = cp.CounterStore(f"{root}/store")
+    cp.run_click_pipeline(stream_landed(spark, landing, ACCESS_LOG), store, f"{root}/ckpt", copies="batch")
+    assert _course_keys(spark, store) == EXPECTED_COURSES
+
+
+def test_stream_table_reads_a_table_written_as_a_folder(spark, tmp_path):
+    from clickflow.sources.streams import stream_table
+    tables = str(tmp_path / "tables")
+    rows = [(1, "f", dt.datetime(2026, 3, 1), 1, "a b"), (2, "f", dt.datetime(2026, 3, 1), 2, "")]
+    spark.createDataFrame(rows, TEXT_LINES).repartition(2).write.parquet(f"{tables}/text_lines.parquet")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    query = (stream_table(spark, tables, "text_lines").writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    run_until_drained(query)
+    assert sorted(r.line_id for r in spark.read.schema(TEXT_LINES).parquet(out).collect()) == [1, 2]
