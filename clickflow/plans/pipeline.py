@@ -31,12 +31,17 @@ def click_counter_app(spark: SparkSession, brokers: str, group: str, topics: str
                                    cp.CounterStore(store_root), checkpoint, trigger, copies="batch")
 
 
-def drain_landed_log(spark: SparkSession, tables_dir: str) -> cp.CounterStore:
-    """Run the pipeline over the landed access-log table into a fresh store."""
+def drain_landed_log(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> cp.CounterStore:
+    """Run the pipeline over the landed access-log table into a fresh store.
+
+    ``max_files`` bounds each micro-batch of a large backfill; the copy
+    detector then holds state for one batch window at a time.
+    """
     use_utc(spark)
     root = fresh_dir(spark, "click-pipeline")
     store = cp.CounterStore(f"{root}/store")
-    cp.run_click_pipeline(stream_table(spark, tables_dir, "access_log"), store, f"{root}/checkpoint")
+    cp.run_click_pipeline(stream_table(spark, tables_dir, "access_log", max_files), store,
+                          f"{root}/checkpoint")
     return store
 
 
