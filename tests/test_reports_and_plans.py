@@ -159,3 +159,11 @@ def test_salted_blacklist_matches_broadcast_one(spark):
     assert "BroadcastHashJoin" not in _plan(salted)
     assert sorted(salted.collect()) == sorted(broadcast.collect())
     assert {r.value for r in salted.collect()} >= {"999", "0,ok0"}
+
+
+def test_cell_table_is_unchanged_when_the_same_puts_are_applied_again(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    first = counters.cell_put_job(spark, tables)
+    path = first.inputFiles()[0].rsplit("/", 1)[0]
+    again = counters.cell_put_job(spark, tables, store_path=path)
+    assert sorted(first.collect()) == sorted(again.collect())

@@ -235,3 +235,16 @@ def test_stream_table_reads_a_table_written_as_a_folder(spark, tmp_path):
              .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     run_until_drained(query)
     assert sorted(r.line_id for r in spark.read.schema(TEXT_LINES).parquet(out).collect()) == [1, 2]
+
+
+def test_pipeline_totals_survive_compaction_between_runs(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "run")
+    store = cp.CounterStore(f"{root}/store")
+    land(landing, "f1.parquet", _envelopes(FILE_1), 300)
+    land(landing, "f2.parquet", _envelopes(FILE_2), 200)
+    cp.run_click_pipeline(stream_landed(spark, landing, ACCESS_LOG, max_files=1), store, f"{root}/ckpt")
+    assert compact_batches(spark, store.course_deltas, COURSE_DELTAS,
+                           ["batch_start", "day", "course_id"], "click_count") is not None
+    land(landing, "f3.parquet", _envelopes(FILE_3), 100)
+    cp.run_click_pipeline(stream_landed(spark, landing, ACCESS_LOG, max_files=1), store, f"{root}/ckpt")
+    assert _course_keys(spark, store) == EXPECTED_COURSES
