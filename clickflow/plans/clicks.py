@@ -33,7 +33,7 @@ def parsed_log(spark: SparkSession, tables_dir: str, extra: list[str] | None = N
     """Every distinct access-log message, parsed, with its id columns."""
     use_utc(spark)
     keep = MESSAGE_ID + list(extra or [])
-    log = read_log_table(spark, tables_dir, "access_log", keep + ["value"], MESSAGE_ID)
+    log = read_log_table(spark, tables_dir, "access_log", keep + ["value"])
     return parse_clicks(log, keep=keep)
 
 

@@ -30,7 +30,7 @@ def log_lines(spark: SparkSession, tables_dir: str, extra: list[str] | None = No
     """(id, value) rows of the access log, copies included, spread over all cores if small."""
     use_utc(spark)
     cols = MESSAGE_ID + ["value"] + list(extra or [])
-    return read_log_table(spark, tables_dir, "access_log", cols, MESSAGE_ID)
+    return read_log_table(spark, tables_dir, "access_log", cols)
 
 
 def _parts(spark, tables_dir) -> DataFrame:
