@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickflow.functions.text import log_split
-from clickflow.functions.times import strict_log_time
 
 # Reasons a line is rejected, in the order they are tested; a line carries the
 # first that applies.

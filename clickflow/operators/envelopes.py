@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickflow.functions.text import decode_utf8, strip_controls
 from clickflow.sources.tables import MESSAGE_ID

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickflow.operators.counters import (
@@ -17,6 +18,7 @@ from clickflow.operators.counters import (
 )
 from clickflow.operators.join import label_courses, lookup_counters
 from clickflow.operators.reports import report_json
+from clickflow.schemas import CELL_PUTS
 from clickflow.session import fresh_dir, table_path
 from clickflow.sources.tables import read_table
 
@@ -109,9 +111,10 @@ def cell_put_job(spark: SparkSession, tables_dir: str, store_path: str | None =
     current = None
     if store_path is not None:
         try:
-            current = spark.read.parquet(store_path)
-        except Exception:
-            current = None
+            current = spark.read.schema(CELL_PUTS).parquet(store_path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
     out = fresh_dir(spark, "cells")
     upsert_cells(current, puts).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

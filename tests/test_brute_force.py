@@ -105,7 +105,6 @@ def test_approx_distinct_words_within_five_percent(spark, tables):
 
 
 def test_distinct_sketch_counts_empty_strings_and_stays_close(spark):
-    from pyspark.sql import functions as F
     from clickflow.operators.aggregate import approx_distinct
     # Made-up values: small groups with '' and ' x' variants, and one large group.
     rows = [("small", v) for v in ["", "", " x", "x", "X"]] + [("big", f"v{i}") for i in range(60000)]

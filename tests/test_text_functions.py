@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickflow.functions.text import decode_utf8, log_split, strip_controls
 
