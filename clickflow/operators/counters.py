@@ -88,3 +88,19 @@ def scan_counters(spark, path: str, day=None, prefix: str | None = None,
     if prefix is not None:
         cells = counters_with_prefix(cells, prefix)
     return split_row_key(cells)
+
+
+def read_day_counters(spark, path: str, day=None, first_day=None, last_day=None) -> DataFrame:
+    """Typed counters from a day-partitioned table, pruned to one day or a day range.
+
+    The ``day`` predicate is a partition filter, so only the matching day
+    folders are listed and read.
+    """
+    counters = spark.read.parquet(path)
+    if day is not None:
+        counters = counters.where(F.col("day") == F.lit(day))
+    if first_day is not None:
+        counters = counters.where(F.col("day") >= F.lit(first_day))
+    if last_day is not None:
+        counters = counters.where(F.col("day") <= F.lit(last_day))
+    return counters

@@ -166,3 +166,19 @@ def referer_counters(spark: SparkSession, store: CounterStore, stored: DataFrame
     both = stored.select("day", "host", "course_id", "click_count").unionByName(deltas)
     return both.groupBy("day", "host", "course_id").agg(
         F.sum("click_count").cast("bigint").alias("click_count"))
+
+
+def publish_counter_tables(spark: SparkSession, store: CounterStore, stored_course: DataFrame,
+                           stored_referer: DataFrame, out_root: str) -> tuple[str, str]:
+    """Write current course and referer counters as tables partitioned by day.
+
+    Reports then read one day or one month through partition pruning instead
+    of scanning every counter. Returns the two table paths; run it on a
+    schedule (after ``compact_batches``), not from inside the stream.
+    """
+    course_path, referer_path = f"{out_root}/course_clickcount", f"{out_root}/course_search_clickcount"
+    (course_counters(spark, store, stored_course)
+     .repartition("day").write.mode("overwrite").partitionBy("day").parquet(course_path))
+    (referer_counters(spark, store, stored_referer)
+     .repartition("day").write.mode("overwrite").partitionBy("day").parquet(referer_path))
+    return course_path, referer_path

@@ -247,3 +247,22 @@ def test_pipeline_totals_survive_compaction_between_runs(spark, tmp_path):
     land(landing, "f3.parquet", _envelopes(FILE_3), 100)
     cp.run_click_pipeline(stream_landed(spark, landing, ACCESS_LOG, max_files=1), store, f"{root}/ckpt")
     assert _course_keys(spark, store) == EXPECTED_COURSES
+
+
+def test_published_counters_are_read_by_day_partition(spark, tmp_path):
+    import contextlib
+    import io
+    from clickflow.operators.counters import read_day_counters
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "run")
+    land(landing, "all.parquet", _envelopes(FILE_1 + FILE_2 + FILE_3), 100)
+    store = cp.CounterStore(f"{root}/store")
+    cp.run_click_pipeline(stream_landed(spark, landing, ACCESS_LOG), store, f"{root}/ckpt")
+    stored_course = spark.createDataFrame([(dt.date(2017, 10, 22), 130, 10)], "day date, course_id int, click_count long")
+    stored_referer = spark.createDataFrame([], "day date, host string, course_id int, click_count long")
+    course_path, _ = cp.publish_counter_tables(spark, store, stored_course, stored_referer, f"{root}/tables")
+    one_day = read_day_counters(spark, course_path, day=dt.date(2017, 10, 22))
+    assert {(r.course_id, r.click_count) for r in one_day.collect()} == {(130, 12), (7, 1)}
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        one_day.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(day" in buf.getvalue()
