@@ -167,3 +167,13 @@ def test_cell_table_is_unchanged_when_the_same_puts_are_applied_again(spark):
     path = first.inputFiles()[0].rsplit("/", 1)[0]
     again = counters.cell_put_job(spark, tables, store_path=path)
     assert sorted(first.collect()) == sorted(again.collect())
+
+
+def test_command_line_runner_writes_a_job_result(spark, tmp_path):
+    from clickflow.__main__ import resolve
+    job = resolve("plans.clicks.daily_course_clicks_job")
+    assert job is clicks.daily_course_clicks_job
+    tables = os.path.join(data_root(), "sf0.001")
+    out = str(tmp_path / "out")
+    job(spark, tables).write.mode("overwrite").parquet(out)
+    assert spark.read.parquet(out).count() == job(spark, tables).count()
