@@ -177,3 +177,15 @@ def test_command_line_runner_writes_a_job_result(spark, tmp_path):
     out = str(tmp_path / "out")
     job(spark, tables).write.mode("overwrite").parquet(out)
     assert spark.read.parquet(out).count() == job(spark, tables).count()
+
+
+def test_batch_jobs_run_without_python_evaluation(spark):
+    from test_jobs_against_sql import CASES
+    tables = os.path.join(data_root(), "sf0.001")
+    jobs = [job for job, _ in CASES if job.__module__ != "clickflow.plans.streams"
+            and job.__module__ != "clickflow.plans.pipeline"]
+    jobs += [clicks.approx_daily_unique_visitors_job, words.approx_distinct_words_job]
+    for job in jobs:
+        plan = _plan(job(spark, tables))
+        for marker in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"):
+            assert marker not in plan, f"{job.__name__} evaluates Python: {marker}"
