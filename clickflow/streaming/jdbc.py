@@ -38,27 +38,29 @@ def staging_table(target: str, writer_id: str, batch_id: int) -> str:
     return f"{target}_stage_{writer_id}_{batch_id}"
 
 
-def accumulate_jdbc(deltas: DataFrame, batch_id: int, url: str, target: str, writer_id: str,
-                    connect: Callable[[], object], key: str = "word", value: str = "wordcount",
-                    ledger: str | None = None, dialect: str = "standard",
-                    key_type: str = "VARCHAR(255)", **options: str) -> None:
-    """Add one batch's (key, value) deltas into ``target`` exactly once per (writer, batch)."""
-    staging = staging_table(target, writer_id, batch_id)
+def merge_staged(connect: Callable[[], object], target: str, staging: str, writer_id: str,
+                 batch_id: int, key: str = "word", value: str = "wordcount", ledger: str | None = None,
+                 dialect: str = "standard") -> bool:
+    """Add a staged batch into ``target`` in one transaction, once per (writer, batch).
+
+    Returns True when the batch was merged, False when the ledger shows it
+    was merged before (a replay). The staging table is dropped either way;
+    any error rolls the whole transaction back.
+    """
     ledger = ledger or f"{target}_batches"
-    (deltas.select(key, value).write.format("jdbc").option("url", url).option("dbtable", staging)
-     .option("createTableColumnTypes", f"{key} {key_type}").options(**options)
-     .mode("overwrite").save())
     template = MYSQL_UPSERT_TEMPLATE if dialect == "mysql" else MERGE_TEMPLATE
     conn = connect()
     try:
         cur = conn.cursor()
         cur.execute(f"SELECT COUNT(*) FROM {ledger} WHERE writer_id = ? AND batch_id = ?",
                     (writer_id, batch_id))
-        if cur.fetchone()[0] == 0:
+        merged = cur.fetchone()[0] == 0
+        if merged:
             cur.execute(template.format(target=target, staging=staging, key=key, value=value))
             cur.execute(f"INSERT INTO {ledger} (writer_id, batch_id) VALUES (?, ?)", (writer_id, batch_id))
         cur.execute(f"DROP TABLE {staging}")
         conn.commit()
+        return merged
     except Exception:
         conn.rollback()
         raise
@@ -66,6 +68,22 @@ def accumulate_jdbc(deltas: DataFrame, batch_id: int, url: str, target: str, wri
         conn.close()
 
 
+def accumulate_jdbc(deltas: DataFrame, batch_id: int, url: str, target: str, writer_id: str,
+                    connect: Callable[[], object], key: str = "word", value: str = "wordcount",
+                    ledger: str | None = None, dialect: str = "standard",
+                    key_type: str = "VARCHAR(255)", **options: str) -> bool:
+    """Add one batch's (key, value) deltas into ``target`` exactly once per (writer, batch).
+
+    Executors write the deltas to a staging table through Spark's JDBC writer;
+    the driver then runs ``merge_staged``.
+    """
+    staging = staging_table(target, writer_id, batch_id)
+    (deltas.select(key, value).write.format("jdbc").option("url", url).option("dbtable", staging)
+     .option("createTableColumnTypes", f"{key} {key_type}").options(**options)
+     .mode("overwrite").save())
+    return merge_staged(connect, target, staging, writer_id, batch_id, key, value, ledger, dialect)
+
+
 def start_jdbc_word_totals(lines: DataFrame, url: str, target: str, writer_id: str,
                            connect: Callable[[], object], checkpoint: str,
                            trigger: str | None = "5 seconds", **options: str):
