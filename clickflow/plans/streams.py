@@ -35,7 +35,7 @@ def _run_dir(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def drain_to_table(stream: DataFrame, out: str, checkpoint: str, max_files: int | None = None) -> None:
+def drain_to_table(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Append every row of a stream to a Parquet table until the input is drained."""
     query = (stream.writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", checkpoint)

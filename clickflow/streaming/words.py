@@ -22,7 +22,7 @@ from clickflow.operators.join import exclude_blacklisted
 from clickflow.operators.words import key_by_field, tokenize
 from clickflow.schemas import INTERVAL_WORDS, WORD_TOTALS
 from clickflow.session import ship_package
-from clickflow.streaming.runner import run_until_drained, start_foreach_batch, trigger_options
+from clickflow.streaming.runner import start_foreach_batch, trigger_options
 from clickflow.streaming.sinks import latest_batch, sum_batches, write_batch
 
 # Interval of the word-count streams, in seconds.
@@ -157,5 +157,4 @@ __all__ = [
     "interval_tokens", "start_interval_word_counts", "start_interval_sql_counts",
     "interval_word_totals", "start_interval_record_counts", "start_running_word_counts",
     "running_word_totals", "count_update", "start_fold_by_key", "start_blacklist_filter",
-    "run_until_drained",
 ]
