@@ -279,3 +279,24 @@ def test_fold_by_key_resumes_from_checkpoint(spark, tmp_path):
                                            ["row_key"], sw.count_update, out, ckpt))
     got = latest_per_key(spark, out, schema, ["row_key"]).collect()
     assert {r.row_key: r.puts for r in got} == {"u1": 3, "u2": 1, "u3": 1}
+
+
+def test_live_folder_app_counts_words_with_its_processing_time_trigger(spark, tmp_path):
+    import os
+    import time as _time
+    from clickflow.plans.apps import dir_word_count_app
+    folder, out, ckpt = (str(tmp_path / n) for n in ("texts", "out", "ckpt"))
+    os.makedirs(folder)
+    # Made-up text file already in the folder when the app starts.
+    path = os.path.join(folder, "a.txt")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("x y\ny\n")
+    stamp = (int(_time.time()) // 5) * 5 - 100
+    os.utime(path, (stamp, stamp))
+    query = dir_word_count_app(spark, folder, out, ckpt, show=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r.word, r.total) for r in sw.interval_word_totals(spark, out).collect()}
+    assert got == {("x", 1), ("y", 2)}
