@@ -38,3 +38,17 @@ def run_until_drained(query: StreamingQuery, timeout_s: float | None = None) ->
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"stream query failed: {err}")
+
+
+def start_preview(stream: DataFrame, checkpoint: str, n: int = 10, order_by: list | None = None,
+                  trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Print the first ``n`` rows of every micro-batch in a fixed order.
+
+    Rows are sorted per batch (by all columns unless ``order_by`` is given),
+    so what is printed does not depend on partition order.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        order = order_by or list(batch.columns)
+        print(f"-------- batch {batch_id} --------")
+        batch.orderBy(*order).show(n, truncate=False)
+    return start_foreach_batch(stream, show, checkpoint, trigger)

@@ -300,3 +300,13 @@ def test_live_folder_app_counts_words_with_its_processing_time_trigger(spark, tm
         query.stop()
     got = {(r.word, r.total) for r in sw.interval_word_totals(spark, out).collect()}
     assert got == {("x", 1), ("y", 2)}
+
+
+def test_stream_preview_prints_each_batch_in_order(spark, tmp_path, capsys):
+    from clickflow.streaming.runner import start_preview
+    landing = str(tmp_path / "landing")
+    land(landing, "a.parquet", _text_file(["b", "a"], T0), 100)
+    lines = stream_landed(spark, landing, TEXT_LINES).select("value")
+    run_until_drained(start_preview(lines, str(tmp_path / "ckpt"), n=5, trigger=None))
+    printed = capsys.readouterr().out
+    assert "batch 0" in printed and printed.index("|a    |") < printed.index("|b    |")
