@@ -21,9 +21,6 @@ from clickflow.functions.clicks import (
 )
 from clickflow.functions.times import strict_log_time, utc_date
 
-PARSED_COLUMNS = ["ip", "event_time", "course_id", "status_code", "referer", "error"]
-
-
 def line_parts(lines: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """The raw TAB fields of each line, split once.
 
