@@ -118,9 +118,35 @@ def latest_batch(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return rows.join(last, rows["batch_id"] == last["__last"], "left_semi").drop("batch_id")
 
 
-def latest_per_key(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """For update-mode output: each key's row from the last batch that emitted it."""
+def latest_per_key(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
+                   upto: int | None = None) -> DataFrame:
+    """For update-mode output: each key's row from the last batch that emitted it.
+
+    Reads the newest snapshot (see ``compact_latest``) plus only the batches
+    after it; ``max_by`` over the batch id is a partial aggregate.
+    """
     rows = read_batches(spark, root, schema)
+    snapshot, covered = latest_snapshot(spark, root, schema)
+    if upto is not None and covered is not None and covered > upto:
+        snapshot, covered = None, None
+    if covered is not None:
+        rows = rows.where(F.col("batch_id") > covered)
+        rows = snapshot.withColumn("batch_id", F.lit(covered).cast("long")).select(*rows.columns) \
+            .unionByName(rows)
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
     return latest.select(*keys, *[F.col("__v")[v].alias(v) for v in values])
+
+
+def compact_latest(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
+                   upto: int | None = None) -> int | None:
+    """Fold update-mode batches up to ``upto`` (default: newest) into a snapshot of the latest rows."""
+    if upto is None:
+        upto = read_batches(spark, root, schema).agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return None
+    latest = latest_per_key(spark, root, schema, keys, upto=upto)
+    latest.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
+    return upto

@@ -98,9 +98,12 @@ def start_running_word_counts(lines: DataFrame, out: str, checkpoint: str,
                               output_mode: str = "complete", trigger: str | None = None):
     """Running totals per word since the stream began, kept in checkpointed state.
 
-    ``complete`` mode emits every word seen so far in each batch; for large
-    key sets ``update`` emits only the words a batch changed. Each batch's
-    output is written to its own folder.
+    ``complete`` mode emits every word seen so far in each batch, and each
+    batch's full table is written to its own folder (read the newest with
+    ``running_word_totals``); that suits short runs and small vocabularies.
+    For long runs or large key sets use ``update``, which writes only the
+    words a batch changed; read it with ``latest_per_key`` and fold old
+    batches with ``compact_latest``.
     """
     counts = tokenize(lines, value_col, sep).groupBy("word").agg(F.count(F.lit(1)).alias("total"))
     return start_foreach_batch(counts, lambda df, bid: write_batch(df, out, bid), checkpoint,

@@ -310,3 +310,24 @@ def test_stream_preview_prints_each_batch_in_order(spark, tmp_path, capsys):
     run_until_drained(start_preview(lines, str(tmp_path / "ckpt"), n=5, trigger=None))
     printed = capsys.readouterr().out
     assert "batch 0" in printed and printed.index("|a    |") < printed.index("|b    |")
+
+
+def test_latest_per_key_compaction(spark, tmp_path):
+    from clickflow.streaming.sinks import compact_latest
+    root = str(tmp_path / "latest")
+    schema = T.StructType([T.StructField("row_key", T.StringType()), T.StructField("puts", T.LongType())])
+
+    def emit(rows, batch_id):
+        write_batch(spark.createDataFrame(rows, schema), root, batch_id)
+
+    def latest():
+        return {r.row_key: r.puts for r in latest_per_key(spark, root, schema, ["row_key"]).collect()}
+
+    emit([("u1", 2), ("u2", 1)], 0)
+    emit([("u1", 3)], 1)
+    assert compact_latest(spark, root, schema, ["row_key"]) == 1
+    assert latest() == {"u1": 3, "u2": 1}
+    emit([("u2", 5), ("u3", 1)], 2)
+    assert latest() == {"u1": 3, "u2": 5, "u3": 1}
+    emit([("u1", 3)], 1)
+    assert latest() == {"u1": 3, "u2": 5, "u3": 1}
