@@ -26,6 +26,7 @@ def _plan(df) -> str:
 
 def test_daily_shares_round_half_up(spark):
     day = dt.date(2018, 6, 22)
+    # Made-up counters of six courses on one day.
     counts = spark.createDataFrame(
         [(day, c, n) for c, n in [(128, 351), (130, 366), (131, 332), (112, 354), (145, 348), (146, 348)]],
         "day date, course_id int, click_count long")
@@ -43,6 +44,7 @@ def test_labels_keep_unknown_courses_and_shared_names(spark):
 
 
 def test_lookup_reads_zero_for_absent_keys(spark):
+    # Made-up stored counter and wanted keys.
     stored = spark.createDataFrame([(dt.date(2017, 11, 11), 8, 8)], "day date, course_id int, click_count long")
     wanted = spark.createDataFrame([(dt.date(2017, 11, 11), 8), (dt.date(2017, 11, 11), 99)], "day date, course_id int")
     got = {r.course_id: r.click_count for r in lookup_counters(stored, wanted, ["day", "course_id"]).collect()}
@@ -50,6 +52,7 @@ def test_lookup_reads_zero_for_absent_keys(spark):
 
 
 def test_blacklist_is_exact_and_keeps_repeats(spark):
+    # Made-up user lines and blacklist entries.
     lines = spark.createDataFrame([("1,zs",), ("2,ls",), ("3,ww",), ("3,ww",), ("4,ZS",), ("5",), ("6,zs ",)],
                                   "value string")
     blocked = spark.createDataFrame([("zs",), ("ls",), ("zs",)], "name string")
@@ -58,6 +61,7 @@ def test_blacklist_is_exact_and_keeps_repeats(spark):
 
 
 def test_word_count_of_sample_text(spark):
+    # Made-up sample text lines.
     text = ["hello world", "hello spark", "hello welcome",
             "this is a sample text for the word count."]
     got = {r.word: r.total for r in word_count(spark.createDataFrame([(t,) for t in text], "value string")).collect()}
@@ -68,6 +72,7 @@ def test_word_count_of_sample_text(spark):
 
 
 def test_cell_upsert_last_write_wins_and_is_idempotent(spark):
+    # Made-up cell puts, two sharing a version.
     puts = spark.createDataFrame(
         [("u1", "last", "click", "a", 5), ("u1", "last", "click", "b", 5), ("u1", "last", "click", "z", 4),
          ("u2", "info", "view", "", 1), ("u2", "info", "view", "", 1)],
@@ -126,6 +131,7 @@ def test_bus_options_carry_group_offsets_and_topics():
 
 def test_preview_orders_then_limits(spark):
     from clickflow.operators.reports import preview
+    # Made-up word totals.
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 9)], "word string, total long")
     got = preview(df, 2, [F.col("total").desc(), F.col("word")]).collect()
     assert [(r.word, r.total) for r in got] == [("c", 9), ("a", 2)]

@@ -100,6 +100,7 @@ def test_counter_store_round_trip(spark, tmp_path):
     root = str(tmp_path / "deltas")
     day = dt.date(2017, 11, 11)
     start = dt.datetime(2017, 11, 11, 0, 0)
+    # Made-up deltas of four courses on one day.
     saved = spark.createDataFrame([(start, day, 8, 8), (start, day, 7, 81), (start, day, 9, 9), (start, day, 1, 34)],
                                   COURSE_DELTAS)
     keys = ["day", "course_id"]

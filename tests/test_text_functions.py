@@ -23,6 +23,7 @@ def test_space_split_keeps_leading_and_inner_empties(spark, text, tokens):
 
 
 def test_split_on_regex_metacharacters_is_literal(spark):
+    # Made-up lines with separators that are regex metacharacters.
     df = spark.createDataFrame([("a.b..c.",), ("a|b",), ("a::b::",)], "v string")
     got = [r.t for r in df.select(log_split("v", ".").alias("t")).collect()]
     assert got == [["a", "b", "", "c"], ["a|b"], ["a::b::"]]
