@@ -220,16 +220,18 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ``texts`` has row (long) and data (binary).
     """
     places = stored(texts.mapInArrow(find_anchors, "anchor long, around long, row long, packed long"), "anchors")
-    repeated = (places.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("low"),
+    # The counts are written first, so that the join can split an anchor that very many documents share.
+    repeated = stored(places.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("low"),
                                              F.max("around").alias("high"))
-                .where("n > 1").select(F.col("anchor").alias("of"), (F.col("low") != F.col("high")).alias("differ")))
+                .where("n > 1").select(F.col("anchor").alias("of"), (F.col("low") != F.col("high")).alias("differ")),
+                      "anchor-counts")
     places = stored(places.join(repeated, F.col("anchor") == F.col("of")).drop("of"), "repeated-anchors")
     alike = places.where("NOT differ").select("row", span_of(F.col("packed")).alias("s"))
 
     # Of equal surroundings one stands for all; only those that occur once need a closer look.
     differing = places.where("differ").withColumn("id", F.xxhash64("row", "packed"))
-    kinds = differing.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min("id").alias("chosen")).select(
-        F.col("anchor").alias("a"), F.col("around").alias("b"), "n", "chosen")
+    kinds = stored(differing.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min("id").alias("chosen")).select(
+        F.col("anchor").alias("a"), F.col("around").alias("b"), "n", "chosen"), "surroundings")
     differing = stored(differing.join(kinds, (F.col("anchor") == F.col("a")) & (F.col("around") == F.col("b"))).select(
         "row", "packed", "anchor", "n", (F.col("id") == F.col("chosen")).alias("chosen")), "differing-anchors")
     alike = alike.union(differing.where("n > 1").select("row", span_of(F.col("packed")).alias("s")))

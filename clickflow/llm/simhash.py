@@ -26,6 +26,8 @@ from clickflow.session import ship_package
 SEED = 42
 # Shingles whose bits are counted at a time, which bounds memory for giant texts.
 COUNTED_AT_ONCE = 65_536
+# Rows of sorted keys that are compared in one go.
+ROWS_AT_ONCE = 200_000
 
 
 def majority_bits(hashes: np.ndarray) -> int:
@@ -72,17 +74,19 @@ def block_keys(value: Column, radius: int, agree: int = 2) -> Column:
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """Columns of sorted batches, cut so that rows with one value in the first column stay together."""
-    held = None
+    waiting: list[list[np.ndarray]] = []
     for batch in chain(batches, [None]):
         if batch is not None:
-            new = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            held = new if held is None else [np.concatenate(pair) for pair in zip(held, new, strict=True)]
-        if held is None or not len(held[0]):
+            waiting.append([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        rows = sum(len(columns[0]) for columns in waiting)
+        if not rows or (batch is not None and rows < ROWS_AT_ONCE):
             continue
+        held = [np.concatenate(parts) for parts in zip(*waiting, strict=True)]
         # The last value may go on in the next batch.
-        end = np.searchsorted(held[0], held[0][-1]) if batch is not None else len(held[0])
-        yield [column[:end] for column in held]
-        held = [column[end:] for column in held]
+        end = np.searchsorted(held[0], held[0][-1]) if batch is not None else rows
+        if end:
+            yield [column[:end] for column in held]
+        waiting = [[column[end:] for column in held]]
 
 
 def close_links(prints: DataFrame, radius: int) -> DataFrame:
