@@ -100,7 +100,7 @@ def referer_host_url(referer) -> Column:
 def reject_reason(n_fields, path, course_id, event_time, status) -> Column:
     """First reason a line fails, in the order of ``REJECT_REASONS``; NULL if none."""
     return (
-        F.when(_as_col(n_fields) < 5, F.lit(TOO_FEW_FIELDS))
+        F.when(F.coalesce(_as_col(n_fields), F.lit(0)) < 5, F.lit(TOO_FEW_FIELDS))
         .when(_as_col(path).isNull(), F.lit(BAD_REQUEST))
         .when(_as_col(course_id).isNull(), F.lit(BAD_COURSE_ID))
         .when(_as_col(event_time).isNull(), F.lit(BAD_TIME))

@@ -68,7 +68,9 @@ def exclude_blacklisted(lines: DataFrame, blacklist: DataFrame, key: str = "key"
     names = blacklist.select(F.col(list_key).alias(key)).where(F.col(key).isNotNull()).distinct()
     if fits_broadcast(names, max_rows):
         return lines.join(F.broadcast(names), key, "left_anti")
-    salt = F.pmod(F.xxhash64(*lines.columns, F.monotonically_increasing_id()), F.lit(salt_buckets))
+    # Streams have no positions; there, repeats of one line share a salt.
+    position = [] if lines.isStreaming else [F.monotonically_increasing_id()]
+    salt = F.pmod(F.xxhash64(*lines.columns, *position), F.lit(salt_buckets))
     salted_lines = lines.withColumn("__salt", salt)
     salted_names = names.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_lines.join(salted_names, [key, "__salt"], "left_anti").drop("__salt")

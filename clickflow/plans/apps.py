@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from clickflow.functions.text import decode_utf8, strip_controls
 from clickflow.sources.streams import stream_agent_events, stream_kafka, stream_socket, stream_text_dir
 from clickflow.streaming import words as sw
-from clickflow.streaming.click_pipeline import unique_messages
 from clickflow.streaming.jdbc import start_jdbc_word_totals
 
 # Micro-batch interval of the word, record and blacklist apps.
@@ -44,7 +43,8 @@ def dir_word_count_app(spark: SparkSession, folder: str, out: str, checkpoint: s
 
 
 def _bus_values(spark: SparkSession, brokers: str, topics: str, **options) -> DataFrame:
-    messages = unique_messages(stream_kafka(spark, brokers, topics, **options))
+    # The checkpoint tracks offsets, so each message is read once.
+    messages = stream_kafka(spark, brokers, topics, **options)
     return messages.select(decode_utf8("value").alias("value"), "arrival_ts",
                            "topic", "kafka_partition", "msg_offset")
 

@@ -8,7 +8,7 @@ per-message rows; every later aggregate is combined map-side first.
 
 from __future__ import annotations
 
-import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -210,8 +210,7 @@ def course_category_daily_clicks_job(spark: SparkSession, tables_dir: str) -> Da
 # they share no code with the jobs. ``PARSED_LOG_SQL`` holds the parsed
 # messages (``parsed``) and course clicks (``clicks``) as common table
 # expressions that each report continues.
-with open(os.path.join(os.path.dirname(__file__), "parsed_access_log.sql"), encoding="utf-8") as _f:
-    PARSED_LOG_SQL = _f.read()
+PARSED_LOG_SQL = resources.files("clickflow.plans").joinpath("parsed_access_log.sql").read_text(encoding="utf-8")
 
 DAILY_COURSE_CLICKS_SQL = PARSED_LOG_SQL + """
 SELECT day, course_id, count(*) AS click_count FROM clicks GROUP BY day, course_id

@@ -34,8 +34,7 @@ def click_counter_app(spark: SparkSession, brokers: str, group: str, topics: str
 def drain_landed_log(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> cp.CounterStore:
     """Run the pipeline over the landed access-log table into a fresh store.
 
-    ``max_files`` bounds each micro-batch of a large backfill; the copy
-    detector then holds state for one batch window at a time.
+    ``max_files`` bounds each micro-batch of a large backfill.
     """
     use_utc(spark)
     root = fresh_dir(spark, "click-pipeline")

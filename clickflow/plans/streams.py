@@ -20,9 +20,9 @@ from clickflow.session import fresh_dir, use_utc
 from clickflow.sources.streams import stream_table, subscribed
 from clickflow.sources.tables import MESSAGE_ID, distinct_messages, read_table
 from clickflow.streaming import words as sw
-from clickflow.streaming.click_pipeline import unique_messages
 from clickflow.streaming.runner import run_until_drained, start_foreach_batch, trigger_options
-from clickflow.streaming.sinks import latest_per_key, sum_batches, write_batch
+from clickflow.streaming.kafka import to_messages
+from clickflow.streaming.sinks import latest_per_key, read_batches, sum_batches, write_batch
 
 # Topics the word and record jobs subscribe to.
 WORD_TOPICS = "words,words-b"
@@ -49,15 +49,16 @@ def _text_stream(spark, tables_dir, max_files=None) -> DataFrame:
         .select("value", F.col("file_mtime").alias("arrival_ts"), "file_name", "line_no")
 
 
-def _interval_job(spark, lines, sep=" ") -> DataFrame:
+def _interval_job(spark, lines, sep=" ", redelivered=False) -> DataFrame:
     out, checkpoint = _run_dir(spark, "interval-words")
-    run_until_drained(sw.start_interval_word_counts(lines, out, checkpoint, sep=sep, trigger=None))
+    run_until_drained(sw.start_interval_word_counts(lines, out, checkpoint, sep=sep, trigger=None,
+                                                    seen=f"{checkpoint}-seen" if redelivered else None))
     return sw.interval_word_totals(spark, out)
 
 
 def dir_stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per 5-second arrival interval of text files streamed from a folder."""
-    return _interval_job(spark, _text_stream(spark, tables_dir, max_files=1))
+    return _interval_job(spark, _text_stream(spark, tables_dir))
 
 
 def tab_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,21 +69,22 @@ def tab_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _word_message_stream(spark, tables_dir, topics) -> DataFrame:
     use_utc(spark)
     messages = subscribed(stream_table(spark, tables_dir, "word_messages"), topics)
-    return unique_messages(messages.select(*MESSAGE_ID, "value", "arrival_ts"))
+    return messages.select(*MESSAGE_ID, "value", "arrival_ts")
 
 
 def kafka_word_count_job(spark: SparkSession, tables_dir: str, topics: str = WORD_TOPICS) -> DataFrame:
     """Words in message values per 5-second arrival interval; each message counted once."""
     messages = _word_message_stream(spark, tables_dir, topics)
-    lines = messages.select(decode_utf8("value").alias("value"), "arrival_ts")
-    return _interval_job(spark, lines)
+    lines = messages.select(*MESSAGE_ID, decode_utf8("value").alias("value"), "arrival_ts")
+    return _interval_job(spark, lines, redelivered=True)
 
 
 def kafka_record_count_job(spark: SparkSession, tables_dir: str, topics: str = RECORD_TOPICS) -> DataFrame:
     """Distinct messages per 5-second arrival interval (tombstones count)."""
     messages = _word_message_stream(spark, tables_dir, topics)
     out, checkpoint = _run_dir(spark, "interval-records")
-    run_until_drained(sw.start_interval_record_counts(messages, out, checkpoint, trigger=None))
+    run_until_drained(sw.start_interval_record_counts(messages, out, checkpoint, trigger=None,
+                                                      seen=f"{checkpoint}-seen"))
     schema = T.StructType([INTERVAL_WORDS["interval_start"], INTERVAL_WORDS["total"]])
     return sum_batches(spark, out, schema, ["interval_start"], "total")
 
@@ -151,14 +153,17 @@ def stream_kafka_job(spark: SparkSession, tables_dir: str, topics: str = ACCESS_
     """Envelopes of the subscribed topics, each message once, as a bus consumer sees them."""
     use_utc(spark)
     out, checkpoint = _run_dir(spark, "bus-envelopes")
-    messages = unique_messages(subscribed(stream_table(spark, tables_dir, "access_log"), topics))
-    rows = messages.select(*MESSAGE_ID, F.col("msg_key").alias("key"),
-                           F.encode("value", "UTF-8").alias("value"), F.col("arrival_ts").alias("timestamp"))
-    drain_to_table(rows, out, checkpoint)
+    messages = subscribed(stream_table(spark, tables_dir, "access_log"), topics).select(
+        *MESSAGE_ID, "msg_key", F.encode("value", "UTF-8").alias("value"), "arrival_ts")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumnsRenamed({"msg_key": "key", "arrival_ts": "timestamp"}), out, batch_id)
+
+    run_until_drained(start_foreach_batch(messages, handle, checkpoint, None, seen=f"{checkpoint}-seen"))
     schema = T.StructType([ACCESS_LOG["topic"], ACCESS_LOG["kafka_partition"], ACCESS_LOG["msg_offset"],
                            T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
                            T.StructField("timestamp", T.TimestampType())])
-    return spark.read.schema(schema).parquet(out)
+    return read_batches(spark, out, schema).drop("batch_id")
 
 
 def word_total_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,8 +197,7 @@ def decode_event_bodies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kafka_messages(lines: DataFrame, topic: str, value_col: str = "value") -> DataFrame:
     """Rows shaped as keyless string messages for ``topic``: (topic, key, value bytes)."""
-    return lines.select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
-                        F.encode(F.col(value_col), "UTF-8").alias("value"))
+    return to_messages(lines, value_col).select(F.lit(topic).alias("topic"), "key", "value")
 
 
 def kafka_publish_messages(spark: SparkSession, tables_dir: str, topic: str = "lines") -> DataFrame:

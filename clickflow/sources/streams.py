@@ -90,7 +90,7 @@ def kafka_options(brokers: str, topics: str | list[str], group: str | None = Non
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(t.strip() for t in topics.split(",") if t.strip()),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if group:
         opts["groupIdPrefix"] = group

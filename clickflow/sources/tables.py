@@ -27,42 +27,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-# A scan with fewer splits than this (and than the cores available) is small
-# enough to shuffle once so its per-row parsing runs on every core.
-SPREAD_BELOW_SPLITS = 8
-
-
-def spread_small_input(df: DataFrame, below: int = SPREAD_BELOW_SPLITS) -> DataFrame:
-    """Spread a tiny batch scan over all cores.
-
-    Only a scan with fewer than ``below`` splits (at most a few row groups,
-    so at most a few hundred MB) is shuffled; anything larger is read as it
-    is split, so a large input is never reshuffled raw. Without this, a
-    single file with one row group would run its per-row parsing in one task. Rows are hash-partitioned
-    on their position in the input, not on their content, so a flood of
-    copies of one message or of one common line is spread like any other
-    rows; positions are stable, so a retried task sends the same rows to the
-    same parts. Streams are left alone.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() >= min(below, spark.sparkContext.defaultParallelism):
-        return df
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, F.xxhash64(F.monotonically_increasing_id()))
-
-
 def read_log_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
-    """Read the given columns of a growing log table, spread over all cores if small."""
-    return spread_small_input(read_table(spark, tables_dir, name).select(*columns))
+    """Read the given columns of a growing log table."""
+    return read_table(spark, tables_dir, name).select(*columns)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message id; redelivered copies are exact, so any copy will do.
 
-    This is one hash shuffle on the id, combined map-side first. Callers
-    should project only the columns they need before it, so the shuffle
-    carries little.
+    This is one hash aggregate over all columns, combined map-side first and
+    free of sorts. Callers should project only the columns they need before
+    it, so the shuffle carries little.
     """
-    return messages.dropDuplicates(MESSAGE_ID)
+    return messages.distinct()

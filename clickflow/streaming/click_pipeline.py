@@ -2,8 +2,7 @@
 
 One micro-batch (60 seconds on a live bus):
 
-1. drop redelivered copies of a message (state bounded by a watermark on
-   arrival time; copies carry the original's arrival time);
+1. drop redelivered copies of a message, also of one from an earlier batch;
 2. parse every line once and persist the parsed batch;
 3. write unreadable lines aside with their reason;
 4. count course clicks per (arrival minute, day, course) and per
@@ -13,7 +12,7 @@ Each output is written under ``batch_id=N`` with overwrite, so a batch that
 Spark replays after a failure replaces its deltas instead of adding them
 twice. Counter totals are the stored counters plus the sum of all deltas.
 Late lines simply add to the day they carry; nothing is dropped for being
-late, since the watermark only bounds the copy detector.
+late, so the totals do not depend on how the input is cut into batches.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickflow.functions.clicks import referer_host_segment
 from clickflow.functions.times import floor_to_seconds, utc_date
@@ -29,10 +29,12 @@ from clickflow.operators.parse import parse_clicks
 from clickflow.schemas import COURSE_DELTAS, REFERER_DELTAS, REJECTS
 from clickflow.sources.tables import MESSAGE_ID, distinct_messages
 from clickflow.streaming.runner import run_until_drained, start_foreach_batch
-from clickflow.streaming.sinks import read_batches, sum_batches, write_batch
+from clickflow.streaming.sinks import read_batches, read_table_folder, sum_batches, write_batch
 
 # Length of one counting batch on a live bus, in seconds.
 BATCH_SECONDS = 60
+# Files that one day of published counters is spread over at most.
+DAY_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -49,32 +51,22 @@ class CounterStore:
     def referer_deltas(self) -> str:
         return f"{self.root}/referer_deltas"
 
+    @property
+    def seen(self) -> str:
+        return f"{self.root}/seen_messages"
+
     @property
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
 
-def unique_messages(envelopes: DataFrame, copy_window: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of a message within ``copy_window`` of arrival time.
-
-    Copies carry their original's arrival time, so a copy that turns up after
-    the window has passed is dropped as late rather than counted twice. The
-    window must exceed the largest lag between bus partitions being consumed,
-    because a line older than the newest arrival seen minus the window is
-    treated as such a copy. State holds one key per message in the window.
-    """
-    return (envelopes.withWatermark("arrival_ts", copy_window)
-            .dropDuplicatesWithinWatermark(MESSAGE_ID))
-
-
 def process_click_batch(batch: DataFrame, batch_id: int, store: CounterStore,
                         dedup_in_batch: bool = False) -> None:
     """Parse one batch once and write its rejects and both sets of click deltas.
 
     What is cached between the writes is narrow: the raw line is kept only for
     rejected rows, and clicks are reduced to (arrival minute, day, host,
-    course) before the cache. A batch with no rows (Spark runs one when only
-    the watermark moved) writes nothing. With ``dedup_in_batch`` copies are
+    course) before the cache. A batch with no rows writes nothing. With ``dedup_in_batch`` copies are
     dropped here, after the narrowing, with a plain batch aggregate.
     """
     parsed = parse_clicks(batch.select(*MESSAGE_ID, "value", "arrival_ts"),
@@ -109,33 +101,31 @@ def process_click_batch(batch: DataFrame, batch_id: int, store: CounterStore,
 
 
 def start_click_pipeline(envelopes: DataFrame, store: CounterStore, checkpoint: str,
-                         trigger: str | None = f"{BATCH_SECONDS} seconds",
-                         copy_window: str = "1 hour", copies: str = "state"):
+                         trigger: str | None = f"{BATCH_SECONDS} seconds", copies: str = "stored"):
     """Start the pipeline on a stream of envelopes; returns the running query.
 
     ``copies`` says where redelivered copies can be:
 
-    * ``"state"`` (landed files, where a message can land twice in different
-      files): copies are dropped across batches with watermark-bounded state;
+    * ``"stored"`` (landed files, where a message can land twice in different
+      files): copies are dropped across batches with the ids stored beside the
+      counters;
     * ``"batch"`` (a bus read with checkpointed offsets, where an offset is
       read once per query and a replayed batch overwrites its own output):
       copies are dropped within each batch only, with no state per message.
     """
     envelopes = envelopes.select(*MESSAGE_ID, "value", "arrival_ts")
-    if copies == "state":
-        stream, in_batch = unique_messages(envelopes, copy_window), False
-    elif copies == "batch":
-        stream, in_batch = envelopes, True
-    else:
-        raise ValueError("copies must be 'state' or 'batch'")
+    if copies not in ("stored", "batch"):
+        raise ValueError("copies must be 'stored' or 'batch'")
+    in_batch = copies == "batch"
     return start_foreach_batch(
-        stream, lambda df, bid: process_click_batch(df, bid, store, in_batch), checkpoint, trigger)
+        envelopes, lambda df, bid: process_click_batch(df, bid, store, in_batch), checkpoint, trigger,
+        seen=None if in_batch else store.seen)
 
 
 def run_click_pipeline(envelopes: DataFrame, store: CounterStore, checkpoint: str,
-                       copy_window: str = "1 hour", copies: str = "state") -> None:
+                       copies: str = "stored") -> None:
     """Drain everything available through the pipeline (backfill or catch-up run)."""
-    run_until_drained(start_click_pipeline(envelopes, store, checkpoint, None, copy_window, copies))
+    run_until_drained(start_click_pipeline(envelopes, store, checkpoint, None, copies))
 
 
 def course_deltas(spark: SparkSession, store: CounterStore) -> DataFrame:
@@ -170,15 +160,36 @@ def referer_counters(spark: SparkSession, store: CounterStore, stored: DataFrame
 
 def publish_counter_tables(spark: SparkSession, store: CounterStore, stored_course: DataFrame,
                            stored_referer: DataFrame, out_root: str) -> tuple[str, str]:
-    """Write current course and referer counters as tables partitioned by day.
-
-    Reports then read one day or one month through partition pruning instead
-    of scanning every counter. Returns the two table paths; run it on a
-    schedule (after ``compact_batches``), not from inside the stream.
+    """Merge new deltas into the published course and referer counter tables.
+
+    Each publication is a folder ``upto=N`` partitioned by day, where N is the
+    last batch it includes. The next one starts from it and adds only later
+    batches, so publishing again never counts a click twice. The stored
+    counters are the starting point of the first publication only. Returns the
+    paths of the two newest tables; run it on a schedule, not from inside the
+    stream.
     """
-    course_path, referer_path = f"{out_root}/course_clickcount", f"{out_root}/course_search_clickcount"
-    (course_counters(spark, store, stored_course)
-     .repartition("day").write.mode("overwrite").partitionBy("day").parquet(course_path))
-    (referer_counters(spark, store, stored_referer)
-     .repartition("day").write.mode("overwrite").partitionBy("day").parquet(referer_path))
-    return course_path, referer_path
+    return (merge_published(spark, store.course_deltas, COURSE_DELTAS, ["day", "course_id"], stored_course,
+                            f"{out_root}/course_clickcount"),
+            merge_published(spark, store.referer_deltas, REFERER_DELTAS, ["day", "host", "course_id"], stored_referer,
+                            f"{out_root}/course_search_clickcount"))
+
+
+def merge_published(spark: SparkSession, deltas: str, schema: T.StructType, keys: list[str], stored: DataFrame,
+                    out: str) -> str:
+    """Publish one counter table up to the newest batch; see ``publish_counter_tables``."""
+    newest = read_batches(spark, deltas, schema).agg(F.max("batch_id")).first()[0]
+    newest = -1 if newest is None else newest
+    columns = T.StructType([schema[name] for name in (*keys, "click_count")] + [T.StructField("upto", T.LongType())])
+    published = read_table_folder(spark, out, columns)
+    last = published.agg(F.max("upto")).first()[0]
+    if last is not None and last >= newest:
+        return f"{out}/upto={last}"
+    base = stored if last is None else published.where(F.col("upto") == last)
+    added = read_batches(spark, deltas, schema).where(F.col("batch_id") > (-1 if last is None else last))
+    merged = (base.select(*keys, "click_count").unionByName(added.select(*keys, "click_count"))
+              .groupBy(*keys).agg(F.sum("click_count").cast("bigint").alias("click_count")))
+    # A day's counters go to several tasks, as a day can have very many referring hosts.
+    part = F.pmod(F.xxhash64(*keys), F.lit(DAY_PARTS))
+    merged.repartition("day", part).write.mode("overwrite").partitionBy("day").parquet(f"{out}/upto={newest}")
+    return f"{out}/upto={newest}"

@@ -7,6 +7,8 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clickflow.streaming.copies import first_deliveries
+
 
 def trigger_options(trigger: str | None) -> dict:
     """``None`` or 'available' drains what is there and stops; otherwise a processing-time interval."""
@@ -19,8 +21,19 @@ def trigger_options(trigger: str | None) -> dict:
 
 def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                         checkpoint: str, trigger: str | None = None,
-                        output_mode: str = "append", name: str | None = None) -> StreamingQuery:
-    """Run ``handler(batch_df, batch_id)`` for every micro-batch, checkpointed."""
+                        output_mode: str = "append", name: str | None = None,
+                        seen: str | None = None) -> StreamingQuery:
+    """Run ``handler(batch_df, batch_id)`` for every micro-batch, checkpointed.
+
+    With ``seen``, a folder for message ids, redelivered copies are left out
+    of each batch, also those of messages from earlier batches.
+    """
+    if seen:
+        handle = handler
+
+        def handler(batch: DataFrame, batch_id: int) -> None:
+            handle(first_deliveries(batch, batch_id, seen), batch_id)
+
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint)
               .outputMode(output_mode)

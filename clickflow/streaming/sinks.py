@@ -47,12 +47,16 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 
     With the schema declared, a store with no batches yet reads as empty.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    return read_table_folder(spark, root, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+
+
+def read_table_folder(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``root``, empty as long as nothing was written there."""
     try:
-        return spark.read.schema(full).parquet(root)
+        return spark.read.schema(schema).parquet(root)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
+            return spark.createDataFrame([], schema)
         raise
 
 
@@ -114,8 +118,9 @@ def compact_batches(spark: SparkSession, root: str, schema: T.StructType, keys:
 def latest_batch(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Rows of the most recent batch (for sinks that rewrite a full result each batch)."""
     rows = read_batches(spark, root, schema)
-    last = rows.agg(F.max("batch_id").alias("__last"))
-    return rows.join(last, rows["batch_id"] == last["__last"], "left_semi").drop("batch_id")
+    # The newest id comes from the folder names, and the filter on it leaves all other folders unread.
+    last = rows.agg(F.max("batch_id")).first()[0]
+    return rows.where(F.col("batch_id") == F.lit(last).cast("long")).drop("batch_id")
 
 
 def latest_per_key(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],

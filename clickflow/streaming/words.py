@@ -44,8 +44,11 @@ def count_interval_words(tokens: DataFrame) -> DataFrame:
 def start_interval_word_counts(lines: DataFrame, out: str, checkpoint: str,
                                value_col: str = "value", arrival_col: str = "arrival_ts",
                                sep: str = " ", trigger: str | None = f"{INTERVAL_SECONDS} seconds",
-                               show: bool = False):
-    """Count words per interval of each micro-batch into ``out`` (one folder per batch)."""
+                               show: bool = False, seen: str | None = None):
+    """Count words per interval of each micro-batch into ``out`` (one folder per batch).
+
+    ``seen`` leaves out redelivered messages, see ``start_foreach_batch``.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = count_interval_words(interval_tokens(batch, value_col, arrival_col, sep))
         if not show:
@@ -57,7 +60,7 @@ def start_interval_word_counts(lines: DataFrame, out: str, checkpoint: str,
             counts.orderBy(F.col("total").desc(), "word").show(10, truncate=False)
         finally:
             counts.unpersist()
-    return start_foreach_batch(lines, handle, checkpoint, trigger)
+    return start_foreach_batch(lines, handle, checkpoint, trigger, seen=seen)
 
 
 def start_interval_sql_counts(lines: DataFrame, out: str, checkpoint: str,
@@ -84,13 +87,14 @@ def interval_word_totals(spark: SparkSession, out: str) -> DataFrame:
 
 def start_interval_record_counts(messages: DataFrame, out: str, checkpoint: str,
                                  arrival_col: str = "arrival_ts",
-                                 trigger: str | None = f"{INTERVAL_SECONDS} seconds"):
+                                 trigger: str | None = f"{INTERVAL_SECONDS} seconds",
+                                 seen: str | None = None):
     """Number of messages per arrival interval of each micro-batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(floor_to_seconds(arrival_col, INTERVAL_SECONDS).alias("interval_start")) \
             .agg(F.count(F.lit(1)).alias("total"))
         write_batch(counts, out, batch_id)
-    return start_foreach_batch(messages, handle, checkpoint, trigger)
+    return start_foreach_batch(messages, handle, checkpoint, trigger, seen=seen)
 
 
 def start_running_word_counts(lines: DataFrame, out: str, checkpoint: str,

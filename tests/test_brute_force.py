@@ -15,7 +15,7 @@ import pytest
 
 from clickflow.plans import clicks, streams, words
 from compare import assert_same_rows, duckdb_over, rows_of_spark
-from conftest import data_root
+from tables_root import data_root
 
 CONTROL = "".join(chr(i) for i in range(33))
 

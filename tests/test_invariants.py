@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickflow.plans import clicks, parsing, pipeline, streams, words
-from conftest import data_root
+from tables_root import data_root
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ from clickflow.operators.counters import upsert_cells
 from clickflow.operators.join import exclude_blacklisted, label_courses, lookup_counters
 from clickflow.operators.words import key_by_field, word_count
 from clickflow.plans import clicks, counters, words
-from conftest import data_root
+from tables_root import data_root
 
 
 def _plan(df) -> str:
@@ -25,13 +25,13 @@ def _plan(df) -> str:
 
 
 def test_daily_shares_round_half_up(spark):
-    day = dt.date(2018, 6, 22)
-    # Made-up counters of six courses on one day.
+    day = dt.date(2026, 3, 5)
+    # Made-up counters: 1/32 and 3/32 of the day end in exactly half a hundredth of a percent.
     counts = spark.createDataFrame(
-        [(day, c, n) for c, n in [(128, 351), (130, 366), (131, 332), (112, 354), (145, 348), (146, 348)]],
+        [(day, c, n) for c, n in [(1, 1), (2, 3), (3, 28)]],
         "day date, course_id int, click_count long")
     got = {r.course_id: r.pct for r in share_of_group(counts, ["day"]).collect()}
-    assert got == {128: 16.72, 130: 17.44, 131: 15.82, 112: 16.87, 145: 16.58, 146: 16.58}
+    assert got == {1: 3.13, 2: 9.38, 3: 87.5}
     assert round(sum(got.values()), 2) == 100.01
 
 
@@ -53,22 +53,18 @@ def test_lookup_reads_zero_for_absent_keys(spark):
 
 def test_blacklist_is_exact_and_keeps_repeats(spark):
     # Made-up user lines and blacklist entries.
-    lines = spark.createDataFrame([("1,zs",), ("2,ls",), ("3,ww",), ("3,ww",), ("4,ZS",), ("5",), ("6,zs ",)],
+    lines = spark.createDataFrame([("10,kim",), ("11,ole",), ("12,pia",), ("12,pia",), ("13,KIM",), ("14",), ("15,kim ",)],
                                   "value string")
-    blocked = spark.createDataFrame([("zs",), ("ls",), ("zs",)], "name string")
+    blocked = spark.createDataFrame([("kim",), ("ole",), ("kim",)], "name string")
     kept = exclude_blacklisted(key_by_field(lines), blocked).select("value").collect()
-    assert sorted(r.value for r in kept) == ["3,ww", "3,ww", "4,ZS", "5", "6,zs "]
-
-
-def test_word_count_of_sample_text(spark):
-    # Made-up sample text lines.
-    text = ["hello world", "hello spark", "hello welcome",
-            "this is a sample text for the word count."]
-    got = {r.word: r.total for r in word_count(spark.createDataFrame([(t,) for t in text], "value string")).collect()}
-    assert sum(got.values()) == 15 and len(got) == 13 and got["hello"] == 3 and "count." in got
-    spaced = word_count(spark.createDataFrame([("hello   workd",), ("hello workd   x",)], "value string"))
-    got = {r.word: r.total for r in spaced.collect()}
-    assert got == {"hello": 2, "workd": 2, "x": 1, "": 4}
+    assert sorted(r.value for r in kept) == ["12,pia", "12,pia", "13,KIM", "14", "15,kim "]
+
+
+def test_word_count_keeps_case_signs_and_inner_blanks(spark):
+    # Made-up lines: case and a full stop make other words, three blanks leave two empty words.
+    lines = ["Rain rain", "rain. wind", "wind   wind ", ""]
+    got = {r.word: r.total for r in word_count(spark.createDataFrame([(t,) for t in lines], "value string")).collect()}
+    assert got == {"Rain": 1, "rain": 1, "rain.": 1, "wind": 3, "": 3}
 
 
 def test_cell_upsert_last_write_wins_and_is_idempotent(spark):

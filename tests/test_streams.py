@@ -98,20 +98,20 @@ def test_replayed_batch_replaces_its_deltas(spark, tmp_path):
 def test_counter_store_round_trip(spark, tmp_path):
     """One save reads back as given; the same batch id changes nothing; a new one adds."""
     root = str(tmp_path / "deltas")
-    day = dt.date(2017, 11, 11)
-    start = dt.datetime(2017, 11, 11, 0, 0)
-    # Made-up deltas of four courses on one day.
-    saved = spark.createDataFrame([(start, day, 8, 8), (start, day, 7, 81), (start, day, 9, 9), (start, day, 1, 34)],
+    day = dt.date(2026, 3, 9)
+    start = dt.datetime(2026, 3, 9, 7, 30)
+    # Made-up deltas, one course with a single click.
+    saved = spark.createDataFrame([(start, day, 500, 1), (start, day, 501, 20), (start, day, 502, 300)],
                                   COURSE_DELTAS)
     keys = ["day", "course_id"]
     assert sum_batches(spark, root, COURSE_DELTAS, keys, "click_count").count() == 0
     write_batch(saved, root, 0)
     read = {r.course_id: r.click_count for r in sum_batches(spark, root, COURSE_DELTAS, keys, "click_count").collect()}
-    assert read == {8: 8, 7: 81, 9: 9, 1: 34}
+    assert read == {500: 1, 501: 20, 502: 300}
     write_batch(saved, root, 0)
-    assert sum_batches(spark, root, COURSE_DELTAS, keys, "click_count").groupBy().sum("click_count").first()[0] == 132
+    assert sum_batches(spark, root, COURSE_DELTAS, keys, "click_count").groupBy().sum("click_count").first()[0] == 321
     write_batch(saved, root, 1)
-    assert sum_batches(spark, root, COURSE_DELTAS, keys, "click_count").groupBy().sum("click_count").first()[0] == 264
+    assert sum_batches(spark, root, COURSE_DELTAS, keys, "click_count").groupBy().sum("click_count").first()[0] == 642
     assert read_batches(spark, root, COURSE_DELTAS).select("batch_id").distinct().count() == 2
 
 
@@ -332,3 +332,35 @@ def test_latest_per_key_compaction(spark, tmp_path):
     assert latest() == {"u1": 3, "u2": 5, "u3": 1}
     emit([("u1", 3)], 1)
     assert latest() == {"u1": 3, "u2": 5, "u3": 1}
+
+
+def test_late_messages_count_however_the_input_is_cut(spark, tmp_path):
+    """Three clicks in three files, the last three hours old, and a copy of the first in a fourth."""
+    # Made-up access lines.
+    line = "1.2.3.4\t2026-03-02 10:00:00\t\"GET /class/7.html HTTP/1.1\"\t200\t-"
+    arrivals = [dt.datetime(2026, 3, 2, 12), dt.datetime(2026, 3, 2, 13), dt.datetime(2026, 3, 2, 9)]
+    rows = [(i, "access-log", 0, None, line, at) for i, at in enumerate(arrivals)]
+    landing = str(tmp_path / "landing")
+    for max_files in (1, None):
+        root = str(tmp_path / f"run-{max_files}")
+        store = cp.CounterStore(f"{root}/store")
+        for step, row in enumerate([*rows, rows[0]]):
+            if max_files is None and step:
+                break
+            if max_files:
+                spark.createDataFrame([row], ACCESS_LOG_ROW).coalesce(1).write.mode("append").parquet(landing)
+            stream = spark.readStream.schema(spark.read.parquet(landing).schema)
+            stream = stream.option("maxFilesPerTrigger", max_files) if max_files else stream
+            # Each call continues from the checkpoint, like a restarted job.
+            cp.run_click_pipeline(stream.parquet(landing), store, f"{root}/checkpoint")
+        assert cp.course_deltas(spark, store).groupBy().sum("click_count").first()[0] == 3
+
+    stored = spark.createDataFrame([(dt.date(2026, 3, 2), "-", 7, 10)],
+                                   "day date, host string, course_id int, click_count long")
+    for _ in range(2):
+        course, _ = cp.publish_counter_tables(spark, store, stored, stored, str(tmp_path / "published"))
+        assert spark.read.parquet(course).groupBy().sum("click_count").first()[0] == 13
+
+
+ACCESS_LOG_ROW = ("msg_offset long, topic string, kafka_partition int, msg_key binary, value string, "
+                  "arrival_ts timestamp")
