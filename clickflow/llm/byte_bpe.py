@@ -28,7 +28,7 @@ from clickflow.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # What one Python worker remembers before it starts afresh.
-REMEMBERED_PREFIXES = 1_000_000
+REMEMBERED_PREFIXES = 700_000
 REMEMBERED_PIECE_CHARS = 64
 REMEMBERED_PAIRS = 1_000_000
 

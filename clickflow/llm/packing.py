@@ -25,7 +25,7 @@ from clickflow.llm.storage import stored
 from clickflow.session import ship_package
 
 # Distinct white-space-separated strings whose ids one Python worker remembers.
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 300_000
 REMEMBERED_CHUNK_CHARS = 64
 # Pieces of one length are ranked in this many parts, so a very common length is no single task's work.
 SLICES = 64

@@ -27,7 +27,7 @@ SEED = 42
 # Shingles whose bits are counted at a time, which bounds memory for giant texts.
 COUNTED_AT_ONCE = 65_536
 # Rows of sorted keys that are compared in one go.
-ROWS_AT_ONCE = 200_000
+ROWS_AT_ONCE = 50_000
 
 
 def majority_bits(hashes: np.ndarray) -> int:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickflow.session import ship_package
 
 # Strings whose counts one Python worker remembers before it starts afresh.
-REMEMBERED_STRINGS = 1_000_000
+REMEMBERED_STRINGS = 500_000
 REMEMBERED_CHARS = 64
 
 

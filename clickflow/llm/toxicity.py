@@ -32,7 +32,7 @@ REPORTS = "said says wrote writes claimed reported quoted alleged called"
 OUTCOMES = ("insult", "aimed", "threatened", "denied", "quoted")
 PREFIXES = range(3, 9)
 COVER = 3
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 300_000
 
 
 class Transducer(NamedTuple):
