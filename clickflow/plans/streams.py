@@ -61,6 +61,13 @@ def dir_stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return _interval_job(spark, _text_stream(spark, tables_dir))
 
 
+def socket_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words per 5-second interval of a captured socket session, replayed as a stream."""
+    use_utc(spark)
+    lines = stream_table(spark, tables_dir, "socket_lines")
+    return _interval_job(spark, lines.select("value", F.col("received_ts").alias("arrival_ts")))
+
+
 def tab_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words per 5-second arrival interval, tokens separated by TAB."""
     return _interval_job(spark, _text_stream(spark, tables_dir), sep="\t")
@@ -223,6 +230,12 @@ SELECT interval_start, word, count(*) AS total FROM (
 GROUP BY 1, 2
 """
 
+SOCKET_WORD_COUNT_SQL = f"""
+SELECT interval_start, word, count(*) AS total FROM (
+  SELECT {_interval('received_ts')} AS interval_start, unnest({_tokens('value')}) AS word FROM socket_lines)
+GROUP BY 1, 2
+"""
+
 SQL_WORD_COUNT_SQL = DIR_STREAM_WORD_COUNT_SQL
 
 TAB_WORD_COUNT_SQL = f"""

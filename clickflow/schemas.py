@@ -42,6 +42,13 @@ TEXT_LINES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# Lines received over a socket, with the time each came in.
+SOCKET_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("received_ts", T.TimestampType()),
+])
+
 # Comma-separated user-stream lines.
 NAME_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -108,6 +115,7 @@ TABLE_SCHEMAS = {
     "word_messages": WORD_MESSAGES,
     "agent_events": AGENT_EVENTS,
     "text_lines": TEXT_LINES,
+    "socket_lines": SOCKET_LINES,
     "name_lines": NAME_LINES,
     "cell_puts": CELL_PUTS,
 }
