@@ -27,7 +27,7 @@ SEED = 42
 # Shingles whose bits are counted at a time, which bounds memory for giant texts.
 COUNTED_AT_ONCE = 65_536
 # Rows of sorted keys that are compared in one go.
-ROWS_AT_ONCE = 50_000
+ROWS_AT_ONCE = 200_000
 
 
 def majority_bits(hashes: np.ndarray) -> int:
@@ -72,14 +72,14 @@ def block_keys(value: Column, radius: int, agree: int = 2) -> Column:
                      for i, chosen in enumerate(combinations(range(n), agree))))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+def whole_groups(batches: Iterator[pa.RecordBatch], at_once: int = ROWS_AT_ONCE) -> Iterator[list[np.ndarray]]:
     """Columns of sorted batches, cut so that rows with one value in the first column stay together."""
     waiting: list[list[np.ndarray]] = []
     for batch in chain(batches, [None]):
         if batch is not None:
             waiting.append([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         rows = sum(len(columns[0]) for columns in waiting)
-        if not rows or (batch is not None and rows < ROWS_AT_ONCE):
+        if not rows or (batch is not None and rows < at_once):
             continue
         held = [np.concatenate(parts) for parts in zip(*waiting, strict=True)]
         # The last value may go on in the next batch.
