@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickflow.functions.text import log_split
+from clickflow.functions.text import log_split, strip_controls
 
 # Reasons a line is rejected, in the order they are tested; a line carries the
 # first that applies.
@@ -97,6 +97,19 @@ def referer_host_url(referer) -> Column:
         .when(r.rlike("^[A-Za-z0-9+.\\-]+://"), F.lower(host)).otherwise(F.lit(""))
 
 
+def search_phrase(referer) -> Column:
+    """What a visitor searched for, from the referer's query string; NULL if it has no search parameter.
+
+    The first parameter named query, wd, q or word counts. '+' and %XX escapes
+    are decoded as UTF-8, a '%' that starts no escape stays, and control
+    characters and spaces are stripped at both ends.
+    """
+    parts = F.split(F.regexp_extract(_as_col(referer), "\\?([^#]*)", 1), "&")
+    found = F.get(F.filter(parts, lambda part: part.rlike("^(query|wd|q|word)=")), 0)
+    value = F.regexp_replace(found, "^[a-z]+=", "")
+    return strip_controls(F.url_decode(F.regexp_replace(value, "%(?![0-9A-Fa-f]{2})", "%25")))
+
+
 def reject_reason(n_fields, path, course_id, event_time, status) -> Column:
     """First reason a line fails, in the order of ``REJECT_REASONS``; NULL if none."""
     return (

@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickflow.operators.counters import COURSE_TABLE, REFERER_TABLE
-from clickflow.plans.clicks import PARSED_LOG_SQL
+from clickflow.functions.times import utc_date
+from clickflow.operators.counters import COURSE_TABLE, REFERER_TABLE, course_row_key, referer_row_key
+from clickflow.plans.clicks import PARSED_LOG_SQL, clicks_from_log
 from clickflow.plans.counters import stored_counters
 from clickflow.session import fresh_dir, use_utc
 from clickflow.sources.streams import stream_kafka, stream_table
+from clickflow.sources.tables import read_table
 from clickflow.streaming import click_pipeline as cp
+from clickflow.streaming.sinks import merge_counts, read_table_folder
 
 
 def click_counter_app(spark: SparkSession, brokers: str, group: str, topics: str,
@@ -64,6 +68,32 @@ def click_deltas_per_batch_job(spark: SparkSession, tables_dir: str) -> DataFram
     return cp.course_deltas(spark, store)
 
 
+def counter_merge_job(spark: SparkSession, tables_dir: str, merges: int = 2) -> DataFrame:
+    """The stored counter tables after merging each arrival day's clicks in turn.
+
+    Every merge runs ``merges`` times, as a scheduler that retries would do;
+    that changes nothing. The log is read and counted once.
+    """
+    root = fresh_dir(spark, "merged-counters")
+    clicks = clicks_from_log(spark, tables_dir, ["day", "host", "course_id"], extra=["arrival_ts"])
+    by_host = clicks.groupBy(F.unix_date(utc_date("arrival_ts")).alias("arrival"), "day", "host", "course_id").count()
+    keyed = by_host.select("arrival", "count", F.inline(F.array(
+        F.struct(F.lit(COURSE_TABLE).alias("counter_table"), course_row_key("day", "course_id").alias("row_key")),
+        F.struct(F.lit(REFERER_TABLE).alias("counter_table"),
+                 referer_row_key("day", "host", "course_id").alias("row_key")))))
+    (keyed.groupBy("arrival", "counter_table", "row_key").agg(F.sum("count").alias("click_count"))
+     .write.partitionBy("arrival").parquet(f"{root}/arrivals"))
+    counts = read_table_folder(spark, f"{root}/arrivals", T.StructType.fromDDL(
+        "counter_table string, row_key string, click_count long, arrival int"))
+    table = read_table(spark, tables_dir, "counter_cells").select("counter_table", "row_key", "click_count")
+    stored = table
+    for (arrival,) in counts.select("arrival").distinct().orderBy("arrival").collect():
+        for _ in range(merges):
+            table = merge_counts(stored, counts.where(F.col("arrival") == arrival), f"{root}/counters", arrival,
+                                 ["counter_table", "row_key"])
+    return table
+
+
 # DuckDB statements of the pipeline's outputs over the same tables, for the tests.
 _STORED_SQL = """
 , s AS (
@@ -92,3 +122,11 @@ CLICK_DELTAS_PER_BATCH_SQL = PARSED_LOG_SQL + """
 SELECT to_timestamp(floor(epoch(arrival_ts) / 60) * 60) AS batch_start, day, course_id, count(*) AS click_count
 FROM clicks GROUP BY 1, 2, 3
 """
+
+COUNTER_MERGE_SQL = PARSED_LOG_SQL + """
+SELECT counter_table, row_key, CAST(sum(n) AS BIGINT) AS click_count FROM (
+  SELECT counter_table, row_key, click_count AS n FROM counter_cells
+  UNION ALL SELECT 'course_clickcount', strftime(day, '%Y%m%d') || '_' || course_id, 1 FROM clicks
+  UNION ALL SELECT 'course_search_clickcount', strftime(day, '%Y%m%d') || '_' || host || '_' || course_id, 1 FROM clicks)
+GROUP BY 1, 2
+"""

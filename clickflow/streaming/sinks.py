@@ -60,6 +60,27 @@ def read_table_folder(spark: SparkSession, root: str, schema: T.StructType) -> D
         raise
 
 
+def merge_counts(stored: DataFrame, counts: DataFrame, root: str, batch_id: int, keys: list[str],
+                 value: str = "click_count") -> DataFrame:
+    """Add a batch's counts to the counter table at ``root`` and return the table.
+
+    Each merge writes a new version ``upto=N`` from the one before, so a failed
+    merge leaves the table as it was. A batch that the newest version includes
+    is not added again; batches must come in the order of their ids. The first
+    merge starts from ``stored``.
+    """
+    spark = stored.sparkSession
+    schema = stored.select(*keys, value).schema
+    versions = read_table_folder(spark, root, T.StructType([*schema.fields, T.StructField("upto", T.LongType())]))
+    last = versions.agg(F.max("upto")).first()[0]
+    if last is None or last < batch_id:
+        base = stored if last is None else versions.where(F.col("upto") == last)
+        (base.select(*keys, value).unionByName(counts.select(*keys, value))
+         .groupBy(*keys).agg(F.sum(value).alias(value)).write.mode("overwrite").parquet(f"{root}/upto={batch_id}"))
+        last = batch_id
+    return spark.read.schema(schema).parquet(f"{root}/upto={last}")
+
+
 SNAPSHOTS = "_snapshots"
 
 
