@@ -1,14 +1,14 @@
 """Quality rules whose cut-offs come with a limit on wrongly rejected documents.
 
 A rule rejects a document when one measure (symbols per word, repeated or
-echoed words, repeated lines) exceeds a cut-off. Cut-offs are chosen per stratum, usually the
-language, from documents labelled good: going from the loosest to the
-strictest, a cut-off is accepted while an exact binomial test shows that at
-most ``max_false_rejection`` of good documents lie above it. The first one that
-cannot be shown ends the search, so trying many cut-offs needs no further
-correction; the tests of different rules and strata share ``error_chance``
-equally (Bonferroni). A stratum with too few labels gets no cut-off and keeps
-its documents.
+echoed words, repeated lines) exceeds a cut-off. All rules of a stratum, usually
+the language, share one cut-off, chosen from documents labelled good: going from
+the loosest to the strictest, a cut-off is accepted while an exact binomial test
+shows that the rules together reject at most ``max_false_rejection`` of the good
+documents that the base rule leaves. The first one that cannot be shown ends the
+search, so trying many cut-offs needs no further correction; only the strata
+share ``error_chance`` equally (Bonferroni). A stratum with too few labels, under
+some 220 for four strata, gets no cut-off and keeps its documents.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ RULES = {
 }
 # Candidate cut-offs, loosest first.
 CUTOFFS = (0.9, 0.75, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05)
+# Texts that fail whatever the cut-offs say.
+BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
 
 def repeated_window_words(words: list[bytes], width: int = WINDOW) -> int:
@@ -106,12 +108,11 @@ def shown_below(false_rejections: int, good: int, rate: float, error_chance: flo
 
 def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
                       max_false_rejection: float = 0.02,
-                      error_chance: float = 0.05) -> dict[str, dict[str, float]]:
-    """The strictest cut-off of each rule and stratum that spares good documents.
+                      error_chance: float = 0.05) -> dict[str, float]:
+    """The strictest cut-off of each stratum with which all rules together spare good documents.
 
-    Every document with a label of quality 1 takes part. Returns, for each
-    rule, the strata with a cut-off and its value. ``max_false_rejection``
-    holds for all rules together; each gets an equal part of it. NULL strata
+    Every document with a label of quality 1 that passes the base rule takes
+    part. Strata without a cut-off are left out. NULL strata
     form one stratum, the empty string. One row per stratum reaches the
     driver, so strata should be few (languages, sources).
     """
@@ -119,27 +120,28 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
     measured = docs.select("doc_id", stratum_of(stratum), measures(F.col("text")).alias("m"))
     held = measured.select("doc_id", "stratum", "m.*").join(good, F.col("doc_id") == F.col("good_id"))
-    above = [F.count_if(F.expr(measure) > cut).alias(f"{rule}_{i}")
-             for rule, measure in RULES.items() for i, cut in enumerate(CUTOFFS)]
-    counts = held.where("n_words > 0").groupBy("stratum").agg(F.count("*").alias("good"), *above).collect()
+    above = [F.count_if(rejected_above(F.lit(cut))).alias(f"above_{i}") for i, cut in enumerate(CUTOFFS)]
+    counts = held.where(f"NOT ({BASE_FAILED})").groupBy("stratum").agg(F.count("*").alias("good"), *above).collect()
 
-    rate = max_false_rejection / len(RULES)
-    chance = error_chance / (len(RULES) * max(1, len(counts)))
-    chosen: dict[str, dict[str, float]] = {rule: {} for rule in RULES}
+    chosen: dict[str, float] = {}
     for row in counts:
-        for rule in RULES:
-            for i, cut in enumerate(CUTOFFS):
-                if not shown_below(row[f"{rule}_{i}"], row["good"], rate, chance):
-                    break
-                chosen[rule][row["stratum"]] = cut
+        for i, cut in enumerate(CUTOFFS):
+            if not shown_below(row[f"above_{i}"], row["good"], max_false_rejection, error_chance / len(counts)):
+                break
+            chosen[row["stratum"]] = cut
     return chosen
 
 
+def rejected_above(cut: Column, prefix: str = "") -> Column:
+    """Whether any rule's measure exceeds the cut-off; measures are columns, or fields of ``prefix``."""
+    return F.greatest(*(F.expr(rule.replace("n_", f"{prefix}n_")) for rule in RULES.values())) > cut
+
+
 def stratum_of(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias("stratum")
 
 
-def judged(docs: DataFrame, cutoffs: dict[str, dict[str, float]], stratum: str = "lang") -> DataFrame:
+def judged(docs: DataFrame, cutoffs: dict[str, float], stratum: str = "lang") -> DataFrame:
     """Every document with its measures and verdict: row (the input row), m, base_failed, kept.
 
     The base rule fails texts of under 20 words and texts with more than 30 %
@@ -147,12 +149,10 @@ def judged(docs: DataFrame, cutoffs: dict[str, dict[str, float]], stratum: str =
     """
     ship_package(docs.sparkSession)
     rejected = F.lit(False)
-    for rule, by_stratum in cutoffs.items():
-        for value, cut in by_stratum.items():
-            above = F.expr(RULES[rule].replace("n_", "m.n_")) > cut
-            rejected = rejected | ((F.col("stratum") == value) & above)
+    for value, cut in cutoffs.items():
+        rejected = rejected | ((F.col("stratum") == value) & rejected_above(F.lit(cut), "m."))
     # The measures divide by zero only for texts without words, which the base rule has failed.
-    base_failed = F.expr("m.n_words < 20 OR 100 * m.n_repeat_words > 30 * m.n_words")
+    base_failed = F.expr(BASE_FAILED.replace("n_", "m.n_"))
     return (docs.select(F.struct("*").alias("row"), stratum_of(stratum), measures(F.col("text")).alias("m"))
             .withColumn("base_failed", base_failed)
             .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~rejected))
