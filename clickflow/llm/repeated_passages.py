@@ -6,7 +6,9 @@ smallest hash; equal strings have their anchors at the same offset, and
 neighbouring strings mostly share one. So the corpus is reduced to one row for
 some hundred bytes. Where all that surrounds an anchor occurs again, the strings
 there are repeated. Where surroundings differ, the suffix array of the differing
-parts tells which strings still agree.
+parts tells which strings still agree. Anchors with very many different
+surroundings, as a licence in many documents has at its ends, have their strings
+counted by hash instead, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ LENGTH = 400
 GRAM = 200
 # Around an anchor, strings are compared in parts that share all but this many bytes.
 MARGIN = 50
+# Different surroundings of one anchor that may go through a suffix array together.
+CROWD = 1000
 # Bytes hashed at a time; a longer text is read in overlapping parts.
 BLOCK = 1 << 20
 
@@ -214,6 +218,41 @@ def span_batch(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["row", "start", "end"])
 
 
+def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Row, start and hash of every string at the given anchors."""
+    for batch in batches:
+        held, size = [], 0
+        for row, text, places in zip(batch.column(0).to_pylist(), (s.as_buffer().to_pybytes() for s in batch.column(1)),
+                                     batch.column(2).to_pylist(), strict=True):
+            for packed in places:
+                place = packed >> 16
+                first, last = place - (packed >> 8 & 255), place - (packed & 255)
+                whole = gram_hashes(text[first:last + LENGTH])[1]
+                held.append((np.full(len(whole), row), np.arange(first, last + 1), whole.view(np.int64)))
+                size += len(whole)
+                if size > 200_000:
+                    yield string_batch(held)
+                    held, size = [], 0
+        if held:
+            yield string_batch(held)
+
+
+def string_batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*held, strict=True)],
+                                      ["row", "start", "string"])
+
+
+def crowded_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Spans of repeated strings at anchors (row, packed) whose surroundings are too many for a suffix array."""
+    wanted = places.groupBy(F.col("row").alias("of")).agg(F.collect_list("packed").alias("places"))
+    strings = stored(texts.join(wanted, F.col("row") == F.col("of")).select("row", "data", "places").mapInArrow(
+        hash_strings, "row long, start long, string long"), "strings")
+    repeated = stored(strings.groupBy(F.col("string").alias("of")).agg(F.count("*").alias("n")).where("n > 1")
+                      .select("of"), "repeated-strings")
+    return strings.join(repeated, F.col("string") == F.col("of")).select(
+        "row", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Spans of all strings of LENGTH bytes that also start elsewhere: row, start, end; they may overlap.
 
@@ -236,13 +275,21 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         "row", "packed", "anchor", "n", (F.col("id") == F.col("chosen")).alias("chosen")), "differing-anchors")
     alike = alike.union(differing.where("n > 1").select("row", span_of(F.col("packed")).alias("s")))
 
-    wanted = differing.where("chosen").groupBy(F.col("row").alias("of")).agg(F.collect_list(
+    chosen = differing.where("chosen")
+    crowded = stored(kinds.groupBy(F.col("a").alias("of")).agg(F.count("*").alias("n")).where(F.col("n") > CROWD)
+                     .select("of"), "crowded-anchors")
+    spans = alike.select("row", "s.*")
+    if not crowded.isEmpty():
+        at_crowded = F.col("anchor") == F.col("of")
+        spans = spans.union(crowded_spans(texts, chosen.join(crowded, at_crowded, "left_semi")))
+        chosen = chosen.join(crowded, at_crowded, "left_anti")
+    wanted = chosen.groupBy(F.col("row").alias("of")).agg(F.collect_list(
         F.struct("packed", "anchor", (F.col("n") == 1).alias("wanted"))).alias("places"))
     pieces = texts.join(wanted, F.col("row") == F.col("of")).select("row", "data", "places").mapInArrow(
         cut_pieces, PIECES)
     matched = (pieces.repartition("anchor", "core").sortWithinPartitions("anchor", "core")
                .mapInArrow(match_pieces, "row long, start long, end long"))
-    return alike.select("row", "s.*").union(matched)
+    return spans.union(matched)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
