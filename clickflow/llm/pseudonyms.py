@@ -21,7 +21,7 @@ ROUNDS = 8
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ACCESS_KEY = r"\bA[KS]IA[0-9A-Z]{16}\b"
-SECRET = r"\b(?:password|passwd|secret|token|api_key) ?[=:] ?\"?(?=[a-f]*[0-9])[0-9a-f]{12,64}\b"
+SECRET = r"\b(?i:password|passwd|secret|token|api_key) ?[=:] ?\"?(?=[a-fA-F]*[0-9])[0-9a-fA-F]{12,64}\b"
 ISO_DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])"
 DOTTED_DATE = r"(?<![\w.-])\d{2}\.\d{2}\.\d{4}(?![\w-])"
 SLASHED_DATE = r"(?<![\w/])\d{2}/\d{2}/\d{4}(?![\w/])"
@@ -144,6 +144,12 @@ def digest_pseudonym(found: Column, key: str) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), found), 256)
 
 
+def secret_pseudonym(value: Column, key: str) -> Column:
+    """Another hexadecimal string of the same length, the same for either case, in capitals if the value has any."""
+    digest = F.substr(digest_pseudonym(F.lower(value), key), F.lit(1), F.length(value))
+    return F.when(value.rlike("[A-F]"), F.upper(digest)).otherwise(digest)
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one string matched by ``ANY_FORM``; what fails its validation stays as it is."""
     whole = lambda form: found.rlike(f"^(?:{form})$")
@@ -158,9 +164,8 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(whole(IPV4), address_pseudonym(found, key))
             .when(whole(PHONE), phone_pseudonym(found, key))
             .when(whole(CARD), card_pseudonym(found, key))
-            .when(whole(SECRET), with_value(F.regexp_extract(found, "[0-9a-f]+$", 0), lambda value: F.concat(
-                F.substr(found, F.lit(1), F.length(found) - F.length(value)),
-                F.substr(digest_pseudonym(value, key), F.lit(1), F.length(value)))))
+            .when(whole(SECRET), with_value(F.regexp_extract(found, "[0-9a-fA-F]+$", 0), lambda value: F.concat(
+                F.substr(found, F.lit(1), F.length(found) - F.length(value)), secret_pseudonym(value, key))))
             .otherwise(found))
 
 
