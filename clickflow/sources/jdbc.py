@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A wanted-word set up to this size is pushed to the database as one IN list;
-# a larger set is matched in Spark with a semi join instead.
+# A wanted-word set up to this size is also pushed to the database as one IN list.
 MAX_PUSHED_WORDS = 1000
 
 
@@ -28,14 +27,14 @@ def scan_jdbc_counts(spark: SparkSession, url: str, table: str, words: DataFrame
                      max_pushed: int = MAX_PUSHED_WORDS, **options: str) -> DataFrame:
     """Stored totals of a set of words, read at once.
 
-    Words are compared exactly (case-sensitive). A small word set becomes a
-    pushed ``IN`` filter, so the database returns only those rows; a larger
-    one is matched with a semi join after a partitioned read (pass
-    ``partitionColumn``/``numPartitions`` in ``options``).
+    Words are compared exactly (case-sensitive) by a semi join in Spark. A small
+    word set also becomes a pushed ``IN`` filter, so that the database returns
+    few other rows, whatever its collation; for a larger one, read in partitions
+    (pass ``partitionColumn``/``numPartitions`` in ``options``).
     """
     stored = jdbc_table(spark, url, table, **options).select(word_col, count_col)
     wanted = words.select(F.col(word_col)).where(F.col(word_col).isNotNull()).distinct()
     small = wanted.limit(max_pushed + 1).collect()
     if len(small) <= max_pushed:
-        return stored.where(F.col(word_col).isin([r[0] for r in small]))
+        stored = stored.where(F.col(word_col).isin([r[0] for r in small]))
     return stored.join(wanted, word_col, "left_semi")

@@ -69,3 +69,29 @@ def test_mysql_dialect_uses_upsert():
     conn = RecordingConnection(set())
     merge_staged(lambda: conn, "word_totals", "stage", "w", 1, dialect="mysql")
     assert any("ON DUPLICATE KEY UPDATE" in s for s in conn.statements)
+
+
+def test_stored_counts_are_matched_exactly_whatever_the_database_returns(spark, monkeypatch):
+    from clickflow.sources import jdbc
+
+    class AnyCase:
+        """A table whose database takes words in any case as equal."""
+
+        def __init__(self, rows):
+            self.rows = rows
+
+        def select(self, *columns):
+            return self
+
+        def where(self, condition):
+            return self.rows.where("lower(word) = 'spark'")
+
+        def join(self, *how):
+            return self.rows.join(*how)
+
+    rows = spark.createDataFrame([("spark", 1), ("Spark", 2), ("other", 3)], "word string, wordcount long")
+    monkeypatch.setattr(jdbc, "jdbc_table", lambda *_, **__: AnyCase(rows))
+    words = spark.createDataFrame([("spark",)], "word string")
+    for most in (0, 10):
+        found = jdbc.scan_jdbc_counts(spark, "url", "table", words, max_pushed=most)
+        assert [tuple(r) for r in found.collect()] == [("spark", 1)]
