@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import (byte_bpe, exact_copies, fuzzy_lines, packing, pseudonyms, quality, repeated_passages,
-                           simhash, token_counts, toxicity)
+from clickflow.llm import (boosted_quality, byte_bpe, exact_copies, fill_in_middle, fuzzy_lines, packing, periodic_runs,
+                           pseudonyms, quality, repeated_passages, simhash, token_counts, toxicity)
 from clickflow.sources.tables import read_table
 
 # Session setting with the secret that pseudonyms depend on; set one of your own outside tests.
@@ -81,3 +81,19 @@ def packing_job(spark: SparkSession, tables_dir: str, tokenizers: str | None = N
     """The place of every document's tokens in training sequences of 4,096."""
     return packing.packed_documents(read_table(spark, tables_dir, "documents"),
                                     tokenizer_file("word_bpe_49k.json", tokenizers))
+
+
+def periodic_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts in which the same words come round again and again, as generators in a loop write them."""
+    return periodic_runs.run_digests(read_table(spark, tables_dir, "documents"))
+
+
+def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, with a held-out fifth to measure it on."""
+    return boosted_quality.quality_scores(read_table(spark, tables_dir, "documents"),
+                                          read_table(spark, tables_dir, "labels"))
+
+
+def fill_in_middle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document is cut for fill-in-the-middle training, and digests of the new and the restored text."""
+    return fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents")).drop("output")
