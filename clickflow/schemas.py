@@ -82,6 +82,22 @@ REFERER_DELTAS = T.StructType([
     T.StructField("click_count", T.LongType()),
 ])
 
+# Messages of each arrival minute in one batch of the click pipeline, and what became of them.
+BATCH_REPORTS = T.StructType([
+    T.StructField("batch_start", T.TimestampType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("rejected", T.LongType()),
+    T.StructField("course_clicks", T.LongType()),
+])
+
+# Totals of one batch of the click pipeline; deliveries include copies.
+BATCH_TOTALS = T.StructType([
+    T.StructField("deliveries", T.LongType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("rejected", T.LongType()),
+    T.StructField("course_clicks", T.LongType()),
+])
+
 # Per-interval word counts written by the windowed word jobs.
 INTERVAL_WORDS = T.StructType([
     T.StructField("interval_start", T.TimestampType()),

@@ -18,6 +18,8 @@ retention policy removes them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +52,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return read_table_folder(spark, root, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
 
 
-def read_table_folder(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def read_table_folder(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     """The Parquet table at ``root``, empty as long as nothing was written there."""
     try:
         return spark.read.schema(schema).parquet(root)
@@ -60,27 +62,6 @@ def read_table_folder(spark: SparkSession, root: str, schema: T.StructType) -> D
         raise
 
 
-def merge_counts(stored: DataFrame, counts: DataFrame, root: str, batch_id: int, keys: list[str],
-                 value: str = "click_count") -> DataFrame:
-    """Add a batch's counts to the counter table at ``root`` and return the table.
-
-    Each merge writes a new version ``upto=N`` from the one before, so a failed
-    merge leaves the table as it was. A batch that the newest version includes
-    is not added again; batches must come in the order of their ids. The first
-    merge starts from ``stored``.
-    """
-    spark = stored.sparkSession
-    schema = stored.select(*keys, value).schema
-    versions = read_table_folder(spark, root, T.StructType([*schema.fields, T.StructField("upto", T.LongType())]))
-    last = versions.agg(F.max("upto")).first()[0]
-    if last is None or last < batch_id:
-        base = stored if last is None else versions.where(F.col("upto") == last)
-        (base.select(*keys, value).unionByName(counts.select(*keys, value))
-         .groupBy(*keys).agg(F.sum(value).alias(value)).write.mode("overwrite").parquet(f"{root}/upto={batch_id}"))
-        last = batch_id
-    return spark.read.schema(schema).parquet(f"{root}/upto={last}")
-
-
 SNAPSHOTS = "_snapshots"
 
 
@@ -99,6 +80,19 @@ def latest_snapshot(spark: SparkSession, root: str, schema: T.StructType):
     return snaps.where(F.col("upto") == upto).drop("upto"), upto
 
 
+def stored_rows(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """Rows of the newest snapshot, under the last batch it covers, and of the batches after it.
+
+    ``upto`` leaves out later batches.
+    """
+    rows = read_batches(spark, root, schema)
+    snapshot, covered = latest_snapshot(spark, root, schema)
+    if covered is not None and (upto is None or covered <= upto):
+        later = rows.where(F.col("batch_id") > covered)
+        rows = snapshot.withColumn("batch_id", F.lit(covered).cast("long")).select(*rows.columns).unionByName(later)
+    return rows if upto is None else rows.where(F.col("batch_id") <= upto)
+
+
 def sum_batches(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
                 value: str, upto: int | None = None) -> DataFrame:
     """Deltas summed per key over the newest snapshot and the batches after it.
@@ -106,18 +100,7 @@ def sum_batches(spark: SparkSession, root: str, schema: T.StructType, keys: list
     ``upto`` limits the sum to batches with ``batch_id <= upto``. The sum is a
     partial aggregate, combined map-side before the shuffle.
     """
-    deltas = read_batches(spark, root, schema)
-    snapshot, covered = latest_snapshot(spark, root, schema)
-    if upto is not None and covered is not None and covered > upto:
-        snapshot, covered = None, None
-    if covered is not None:
-        deltas = deltas.where(F.col("batch_id") > covered)
-    if upto is not None:
-        deltas = deltas.where(F.col("batch_id") <= upto)
-    rows = deltas.drop("batch_id")
-    if snapshot is not None:
-        rows = snapshot.select(*rows.columns).unionByName(rows)
-    return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+    return stored_rows(spark, root, schema, upto).groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
 
 def compact_batches(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
@@ -127,12 +110,17 @@ def compact_batches(spark: SparkSession, root: str, schema: T.StructType, keys:
     Returns the batch id the snapshot covers, or None when there is nothing
     to compact. Run it from a scheduled batch job, not from inside the stream.
     """
+    return write_snapshot(spark, root, schema, upto,
+                          lambda last: sum_batches(spark, root, schema, keys, value, last))
+
+
+def write_snapshot(spark: SparkSession, root: str, schema: T.StructType, upto: int | None,
+                   rows: Callable[[int], DataFrame]) -> int | None:
+    """Write ``rows(upto)`` as the snapshot of all batches up to ``upto``, unless it is there already."""
     if upto is None:
         upto = read_batches(spark, root, schema).agg(F.max("batch_id")).first()[0]
-        if upto is None:
-            return None
-    totals = sum_batches(spark, root, schema, keys, value, upto=upto)
-    totals.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
+    if upto is not None and latest_snapshot(spark, root, schema)[1] != upto:
+        rows(upto).write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
     return upto
 
 
@@ -145,34 +133,26 @@ def latest_batch(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 
 
 def latest_per_key(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-                   upto: int | None = None) -> DataFrame:
+                   upto: int | None = None, removed: str | None = None) -> DataFrame:
     """For update-mode output: each key's row from the last batch that emitted it.
 
     Reads the newest snapshot (see ``compact_latest``) plus only the batches
-    after it; ``max_by`` over the batch id is a partial aggregate.
+    after it; ``max_by`` over the batch id is a partial aggregate. ``removed``
+    names a boolean column: a key whose last row has it set is gone, until a
+    later batch emits it again.
     """
-    rows = read_batches(spark, root, schema)
-    snapshot, covered = latest_snapshot(spark, root, schema)
-    if upto is not None and covered is not None and covered > upto:
-        snapshot, covered = None, None
-    if covered is not None:
-        rows = rows.where(F.col("batch_id") > covered)
-        rows = snapshot.withColumn("batch_id", F.lit(covered).cast("long")).select(*rows.columns) \
-            .unionByName(rows)
-    if upto is not None:
-        rows = rows.where(F.col("batch_id") <= upto)
+    rows = stored_rows(spark, root, schema, upto)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
-    return latest.select(*keys, *[F.col("__v")[v].alias(v) for v in values])
+    latest = latest.select(*keys, *[F.col("__v")[v].alias(v) for v in values])
+    return latest if removed is None else latest.where(F.col(removed).isNull() | ~F.col(removed))
 
 
 def compact_latest(spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-                   upto: int | None = None) -> int | None:
-    """Fold update-mode batches up to ``upto`` (default: newest) into a snapshot of the latest rows."""
-    if upto is None:
-        upto = read_batches(spark, root, schema).agg(F.max("batch_id")).first()[0]
-        if upto is None:
-            return None
-    latest = latest_per_key(spark, root, schema, keys, upto=upto)
-    latest.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
-    return upto
+                   upto: int | None = None, removed: str | None = None) -> int | None:
+    """Fold update-mode batches up to ``upto`` (default: newest) into a snapshot of the latest rows.
+
+    Removed keys are left out of the snapshot.
+    """
+    return write_snapshot(spark, root, schema, upto,
+                          lambda last: latest_per_key(spark, root, schema, keys, last, removed))

@@ -12,6 +12,7 @@ from clickflow.schemas import ACCESS_LOG, CELL_PUTS, COURSE_DELTAS, TEXT_LINES
 from clickflow.sources.streams import stream_landed
 from clickflow.streaming import click_pipeline as cp
 from clickflow.streaming import words as sw
+from clickflow.streaming.counter_table import counters
 from clickflow.streaming.runner import run_until_drained
 from clickflow.streaming.sinks import compact_batches, latest_per_key, read_batches, sum_batches, write_batch
 from landing import land
@@ -250,23 +251,37 @@ def test_pipeline_totals_survive_compaction_between_runs(spark, tmp_path):
     assert _course_keys(spark, store) == EXPECTED_COURSES
 
 
-def test_published_counters_are_read_by_day_partition(spark, tmp_path):
-    import contextlib
-    import io
-    from clickflow.operators.counters import read_day_counters
+def test_published_counters_are_read_by_day(spark, tmp_path):
+    from clickflow.streaming.counter_table import batch_counts
     landing, root = str(tmp_path / "landing"), str(tmp_path / "run")
     land(landing, "all.parquet", _envelopes(FILE_1 + FILE_2 + FILE_3), 100)
     store = cp.CounterStore(f"{root}/store")
     cp.run_click_pipeline(stream_landed(spark, landing, ACCESS_LOG), store, f"{root}/ckpt")
-    stored_course = spark.createDataFrame([(dt.date(2017, 10, 22), 130, 10)], "day date, course_id int, click_count long")
+    day = dt.date(2017, 10, 22)
+    stored_course = spark.createDataFrame([(day, 130, 10)], "day date, course_id int, click_count long")
     stored_referer = spark.createDataFrame([], "day date, host string, course_id int, click_count long")
-    course_path, _ = cp.publish_counter_tables(spark, store, stored_course, stored_referer, f"{root}/tables")
-    one_day = read_day_counters(spark, course_path, day=dt.date(2017, 10, 22))
+    course, _ = cp.publish_counter_tables(spark, store, stored_course, stored_referer, f"{root}/tables")
+    one_day = counters(spark, course, first_day=day, last_day=day)
     assert {(r.course_id, r.click_count) for r in one_day.collect()} == {(130, 12), (7, 1)}
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        one_day.explain(mode="formatted")
-    assert "PartitionFilters: [isnotnull(day" in buf.getvalue()
+    files = batch_counts(spark, course, day, day).inputFiles()
+    assert files and all("/day=2017-10-22/" in name for name in files)
+    assert len(batch_counts(spark, course).inputFiles()) > len(files)
+
+
+def test_batch_reports_and_observed_totals_add_up(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "run")
+    for name, rows, age in (("a", FILE_1, 300), ("b", FILE_2, 200), ("c", FILE_3 + FILE_3, 100)):
+        land(landing, f"{name}.parquet", _envelopes(rows), age)
+    store = cp.CounterStore(f"{root}/store")
+    cp.run_click_pipeline(stream_landed(spark, landing, ACCESS_LOG, max_files=1), store, f"{root}/ckpt")
+    report = {r.batch_start: r[1:] for r in cp.batch_report(spark, store).collect()}
+    first = dt.datetime(2017, 10, 22, 10, 0)
+    # messages, rejected, course_clicks, other_lines, counters
+    assert report == {first: (3, 0, 3, 0, 2), first + dt.timedelta(minutes=1): (2, 1, 1, 0, 1)}
+    totals = sorted(r[0:5] for r in cp.batch_totals(spark, store).select(
+        "batch_id", "deliveries", "messages", "rejected", "course_clicks").collect())
+    # The copy in the second file is gone before the batch is read, those in the third are dropped in it.
+    assert totals == [(0, 2, 2, 0, 2), (1, 1, 1, 0, 1), (2, 4, 2, 1, 1)]
 
 
 def test_fold_by_key_resumes_from_checkpoint(spark, tmp_path):
@@ -359,7 +374,7 @@ def test_late_messages_count_however_the_input_is_cut(spark, tmp_path):
                                    "day date, host string, course_id int, click_count long")
     for _ in range(2):
         course, _ = cp.publish_counter_tables(spark, store, stored, stored, str(tmp_path / "published"))
-        assert spark.read.parquet(course).groupBy().sum("click_count").first()[0] == 13
+        assert counters(spark, course).groupBy().sum("click_count").first()[0] == 13
 
 
 ACCESS_LOG_ROW = ("msg_offset long, topic string, kafka_partition int, msg_key binary, value string, "
