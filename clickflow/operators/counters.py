@@ -90,17 +90,17 @@ def scan_counters(spark, path: str, day=None, prefix: str | None = None,
     return split_row_key(cells)
 
 
-def read_day_counters(spark, path: str, day=None, first_day=None, last_day=None) -> DataFrame:
-    """Typed counters from a day-partitioned table, pruned to one day or a day range.
+def write_by_row_key(cells: DataFrame, path: str) -> None:
+    """Write counter cells in the order of their row keys, as a wide-column store keeps them.
 
-    The ``day`` predicate is a partition filter, so only the matching day
-    folders are listed and read.
+    Each file covers its own range of keys, so a prefix scan opens few files
+    and row groups. A lookup of single keys also skips row groups by their
+    Bloom filters.
     """
-    counters = spark.read.parquet(path)
-    if day is not None:
-        counters = counters.where(F.col("day") == F.lit(day))
-    if first_day is not None:
-        counters = counters.where(F.col("day") >= F.lit(first_day))
-    if last_day is not None:
-        counters = counters.where(F.col("day") <= F.lit(last_day))
-    return counters
+    (cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "counter_table")
+     .write.option("parquet.bloom.filter.enabled#row_key", "true").parquet(path))
+
+
+def cells_of_keys(spark, path: str, row_keys: list[str]) -> DataFrame:
+    """The stored cells of a few row keys; the keys are compared inside the Parquet scan."""
+    return spark.read.parquet(path).where(F.col("row_key").isin(row_keys))

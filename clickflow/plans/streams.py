@@ -19,10 +19,13 @@ from clickflow.schemas import ACCESS_LOG, AGENT_EVENTS, INTERVAL_WORDS, TEXT_LIN
 from clickflow.session import fresh_dir, use_utc
 from clickflow.sources.streams import stream_table, subscribed
 from clickflow.sources.tables import MESSAGE_ID, distinct_messages, read_table
+from clickflow.streaming import keyed_words as kw
 from clickflow.streaming import words as sw
+from clickflow.streaming.activity import ACTIVITY, longest_streak
+from clickflow.streaming.folds import COUNT_ROWS, folded_states, start_fold_by_key
 from clickflow.streaming.runner import run_until_drained, start_foreach_batch, trigger_options
 from clickflow.streaming.kafka import to_messages
-from clickflow.streaming.sinks import latest_per_key, read_batches, sum_batches, write_batch
+from clickflow.streaming.sinks import read_batches, sum_batches, write_batch
 
 # Topics the word and record jobs subscribe to.
 WORD_TOPICS = "words,words-b"
@@ -120,13 +123,32 @@ def stateful_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sw.running_word_totals(spark, out)
 
 
-def fold_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cell puts folded into a running count per row key by a user update function."""
+def _folded(spark, tables_dir, columns, fold) -> DataFrame:
     out, checkpoint = _run_dir(spark, "fold-by-key")
-    puts = stream_table(spark, tables_dir, "cell_puts").select("row_key")
-    run_until_drained(sw.start_fold_by_key(puts, ["row_key"], sw.count_update, out, checkpoint))
-    schema = T.StructType([T.StructField("row_key", T.StringType()), T.StructField("puts", T.LongType())])
-    return latest_per_key(spark, out, schema, ["row_key"])
+    puts = stream_table(spark, tables_dir, "cell_puts").select("row_key", *columns)
+    run_until_drained(start_fold_by_key(puts, ["row_key"], fold, out, checkpoint))
+    return folded_states(spark, out, "row_key string", fold)
+
+
+def fold_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell puts folded into a running count per row key by a user fold."""
+    return _folded(spark, tables_dir, [], COUNT_ROWS)
+
+
+def user_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A running profile per user: puts, active days, longest streak of active days and newest version."""
+    profiles = _folded(spark, tables_dir, ["version"], ACTIVITY)
+    return profiles.select("row_key", "puts", F.size("days").cast("long").alias("active_days"),
+                           longest_streak("days").alias("longest_streak"), "last_version")
+
+
+def keyed_word_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running word totals per message key; a message without a value removes its key's totals."""
+    use_utc(spark)
+    out, checkpoint = _run_dir(spark, "keyed-words")
+    messages = stream_table(spark, tables_dir, "word_messages")
+    run_until_drained(kw.start_keyed_word_totals(messages, out, checkpoint))
+    return kw.keyed_word_totals(spark, out)
 
 
 def blacklist_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,3 +304,15 @@ SELECT word, CAST(sum(n) AS BIGINT) AS wordcount FROM (
 """
 
 KAFKA_PUBLISH_MESSAGES_SQL = "SELECT 'lines' AS topic, NULL::BLOB AS key, encode(value) AS value FROM text_lines"
+
+USER_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT row_key, CAST(floor(version / 86400000.0) AS BIGINT) AS day FROM cell_puts),
+streaks AS (
+  SELECT row_key, count(*) AS n FROM (
+    SELECT row_key, day - row_number() OVER (PARTITION BY row_key ORDER BY day) AS start FROM d) GROUP BY row_key, start
+),
+s AS (SELECT row_key, sum(n) AS active_days, max(n) AS longest_streak FROM streaks GROUP BY 1)
+SELECT row_key, count(*) AS puts, CAST(any_value(active_days) AS BIGINT) AS active_days,
+       any_value(longest_streak) AS longest_streak, max(version) AS last_version
+FROM cell_puts JOIN s USING (row_key) GROUP BY 1
+"""

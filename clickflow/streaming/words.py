@@ -10,18 +10,13 @@ is in effect one interval; on a backfill the intervals come out the same.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow.functions.times import floor_to_seconds
 from clickflow.operators.join import exclude_blacklisted
 from clickflow.operators.words import key_by_field, tokenize
 from clickflow.schemas import INTERVAL_WORDS, WORD_TOTALS
-from clickflow.session import ship_package
 from clickflow.streaming.runner import start_foreach_batch, trigger_options
 from clickflow.streaming.sinks import latest_batch, sum_batches, write_batch
 
@@ -119,34 +114,6 @@ def running_word_totals(spark: SparkSession, out: str) -> DataFrame:
     return latest_batch(spark, out, WORD_TOTALS)
 
 
-def count_update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a batch's rows of one key into its running count.
-
-    The rows arrive in Arrow-sized chunks, so a hot key never needs to fit in
-    memory at once.
-    """
-    total = state.get[0] if state.exists else 0
-    for chunk in chunks:
-        total += len(chunk)
-    state.update((total,))
-    yield pd.DataFrame({"row_key": [key[0]], "puts": [total]})
-
-
-def start_fold_by_key(rows: DataFrame, keys: list[str], update, out: str, checkpoint: str,
-                      output_schema: str = "row_key string, puts long",
-                      state_schema: str = "puts long", trigger: str | None = None):
-    """Fold each key's new rows into its state with a user ``update`` function.
-
-    ``update(key, chunks, state)`` runs only for keys with new rows and emits
-    their new state; each batch's emitted rows go to their own folder.
-    """
-    ship_package(rows.sparkSession)
-    folded = rows.groupBy(*keys).applyInPandasWithState(
-        update, output_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
-    return start_foreach_batch(folded, lambda df, bid: write_batch(df, out, bid), checkpoint,
-                               trigger, output_mode="update")
-
-
 def start_blacklist_filter(lines: DataFrame, blacklist: DataFrame, out: str, checkpoint: str,
                            trigger: str | None = f"{INTERVAL_SECONDS} seconds"):
     """Drop stream lines whose 2nd comma field is blacklisted; keep the rest unchanged.
@@ -159,9 +126,3 @@ def start_blacklist_filter(lines: DataFrame, blacklist: DataFrame, out: str, che
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger_options(trigger)).start())
 
-
-__all__ = [
-    "interval_tokens", "start_interval_word_counts", "start_interval_sql_counts",
-    "interval_word_totals", "start_interval_record_counts", "start_running_word_counts",
-    "running_word_totals", "count_update", "start_fold_by_key", "start_blacklist_filter",
-]

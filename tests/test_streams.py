@@ -13,6 +13,7 @@ from clickflow.sources.streams import stream_landed
 from clickflow.streaming import click_pipeline as cp
 from clickflow.streaming import words as sw
 from clickflow.streaming.counter_table import counters
+from clickflow.streaming.folds import COUNT_ROWS, start_fold_by_key
 from clickflow.streaming.runner import run_until_drained
 from clickflow.streaming.sinks import compact_batches, latest_per_key, read_batches, sum_batches, write_batch
 from landing import land
@@ -163,8 +164,8 @@ def test_fold_by_key_counts_every_put(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
     land(landing, "a.parquet", _puts(["u1", "u1", "u2"]), 300)
     land(landing, "b.parquet", _puts(["u1", "u3"]), 100)
-    run_until_drained(sw.start_fold_by_key(stream_landed(spark, landing, CELL_PUTS, 1).select("row_key"),
-                                           ["row_key"], sw.count_update, out, ckpt))
+    run_until_drained(start_fold_by_key(stream_landed(spark, landing, CELL_PUTS, 1).select("row_key"),
+                                           ["row_key"], COUNT_ROWS, out, ckpt))
     schema = T.StructType([T.StructField("row_key", T.StringType()), T.StructField("puts", T.LongType())])
     got = latest_per_key(spark, out, schema, ["row_key"]).collect()
     assert {r.row_key: r.puts for r in got} == {"u1": 3, "u2": 1, "u3": 1}
@@ -288,11 +289,11 @@ def test_fold_by_key_resumes_from_checkpoint(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
     schema = T.StructType([T.StructField("row_key", T.StringType()), T.StructField("puts", T.LongType())])
     land(landing, "a.parquet", _puts(["u1", "u1", "u2"]), 300)
-    run_until_drained(sw.start_fold_by_key(stream_landed(spark, landing, CELL_PUTS, 1).select("row_key"),
-                                           ["row_key"], sw.count_update, out, ckpt))
+    run_until_drained(start_fold_by_key(stream_landed(spark, landing, CELL_PUTS, 1).select("row_key"),
+                                           ["row_key"], COUNT_ROWS, out, ckpt))
     land(landing, "b.parquet", _puts(["u1", "u3"]), 100)
-    run_until_drained(sw.start_fold_by_key(stream_landed(spark, landing, CELL_PUTS, 1).select("row_key"),
-                                           ["row_key"], sw.count_update, out, ckpt))
+    run_until_drained(start_fold_by_key(stream_landed(spark, landing, CELL_PUTS, 1).select("row_key"),
+                                           ["row_key"], COUNT_ROWS, out, ckpt))
     got = latest_per_key(spark, out, schema, ["row_key"]).collect()
     assert {r.row_key: r.puts for r in got} == {"u1": 3, "u2": 1, "u3": 1}
 
