@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.text import decode_utf8, strip_controls
 from clickflow.sources.streams import stream_agent_events, stream_kafka, stream_socket, stream_text_dir
+from clickflow.sources.tables import inline_table
 from clickflow.streaming import words as sw
 from clickflow.streaming.jdbc import start_jdbc_word_totals
 
@@ -84,10 +85,15 @@ def stateful_word_count_app(spark: SparkSession, host: str, port: int, out: str,
                                         output_mode=output_mode, trigger=WORD_TRIGGER)
 
 
-def blacklist_filter_app(spark: SparkSession, host: str, port: int, blacklist: DataFrame,
+def blacklist_filter_app(spark: SparkSession, host: str, port: int, blacklist: DataFrame | list[str],
                          out: str, checkpoint: str):
-    """Lines ``id,name`` whose name is not on the (static) blacklist, written unchanged."""
+    """Lines ``id,name`` whose name is not on the (static) blacklist, written unchanged.
+
+    The blacklist is a table with a ``name`` column or a short list of names.
+    """
     lines = stream_socket(spark, host, port)
+    if isinstance(blacklist, list):
+        blacklist = inline_table(spark, [(name,) for name in blacklist], "name string")
     return sw.start_blacklist_filter(lines, blacklist, out, checkpoint, trigger=WORD_TRIGGER)
 
 

@@ -59,6 +59,20 @@ def stream_text_dir(spark: SparkSession, path: str, max_files: int | None = None
                         F.col("_metadata.file_modification_time").alias("arrival_ts"))
 
 
+def stream_text_lines(spark: SparkSession, path: str, archive: str, max_files: int | None = None) -> DataFrame:
+    """Lines of all text files below a folder, exactly as they are, with their file and its block.
+
+    Only a newline ends a line. Files that were read move to ``archive``, where
+    they keep their path, once the next batch begins.
+    """
+    reader = (spark.readStream.format("text").schema("value string").option("lineSep", "\n")
+              .option("recursiveFileLookup", "true").option("cleanSource", "archive").option("sourceArchiveDir", archive))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                    F.col("_metadata.file_block_start").alias("block"))
+
+
 def stream_agent_events(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Agent events landed as Parquet files: header map and byte body, schema declared."""
     reader = spark.readStream.schema(AGENT_EVENTS)

@@ -40,9 +40,12 @@ def staging_table(target: str, writer_id: str, batch_id: int) -> str:
 
 def merge_staged(connect: Callable[[], object], target: str, staging: str, writer_id: str,
                  batch_id: int, key: str = "word", value: str = "wordcount", ledger: str | None = None,
-                 dialect: str = "standard") -> bool:
+                 dialect: str = "standard", placeholder: str = "?") -> bool:
     """Add a staged batch into ``target`` in one transaction, once per (writer, batch).
 
+    ``placeholder`` is how the connection's driver marks parameters: ``?``, or
+    ``%s`` where its ``paramstyle`` is ``format``.
+
     Returns True when the batch was merged, False when the ledger shows it
     was merged before (a replay). The staging table is dropped either way;
     any error rolls the whole transaction back.
@@ -52,12 +55,12 @@ def merge_staged(connect: Callable[[], object], target: str, staging: str, write
     conn = connect()
     try:
         cur = conn.cursor()
-        cur.execute(f"SELECT COUNT(*) FROM {ledger} WHERE writer_id = ? AND batch_id = ?",
+        cur.execute(f"SELECT COUNT(*) FROM {ledger} WHERE writer_id = {placeholder} AND batch_id = {placeholder}",
                     (writer_id, batch_id))
         merged = cur.fetchone()[0] == 0
         if merged:
             cur.execute(template.format(target=target, staging=staging, key=key, value=value))
-            cur.execute(f"INSERT INTO {ledger} (writer_id, batch_id) VALUES (?, ?)", (writer_id, batch_id))
+            cur.execute(f"INSERT INTO {ledger} (writer_id, batch_id) VALUES ({placeholder}, {placeholder})", (writer_id, batch_id))
         cur.execute(f"DROP TABLE {staging}")
         conn.commit()
         return merged
@@ -71,17 +74,20 @@ def merge_staged(connect: Callable[[], object], target: str, staging: str, write
 def accumulate_jdbc(deltas: DataFrame, batch_id: int, url: str, target: str, writer_id: str,
                     connect: Callable[[], object], key: str = "word", value: str = "wordcount",
                     ledger: str | None = None, dialect: str = "standard",
-                    key_type: str = "VARCHAR(255)", **options: str) -> bool:
+                    placeholder: str = "?", **options: str) -> bool:
     """Add one batch's (key, value) deltas into ``target`` exactly once per (writer, batch).
 
+    The staging table gets the database's own type for long text, so no word
+    is cut or refused there.
+
     Executors write the deltas to a staging table through Spark's JDBC writer;
     the driver then runs ``merge_staged``.
     """
     staging = staging_table(target, writer_id, batch_id)
     (deltas.select(key, value).write.format("jdbc").option("url", url).option("dbtable", staging)
-     .option("createTableColumnTypes", f"{key} {key_type}").options(**options)
+     .options(**options)
      .mode("overwrite").save())
-    return merge_staged(connect, target, staging, writer_id, batch_id, key, value, ledger, dialect)
+    return merge_staged(connect, target, staging, writer_id, batch_id, key, value, ledger, dialect, placeholder)
 
 
 def start_jdbc_word_totals(lines: DataFrame, url: str, target: str, writer_id: str,
