@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.clicks import referer_host_segment, referer_host_url
@@ -120,6 +120,16 @@ def top_courses_per_day_job(spark: SparkSession, tables_dir: str, k: int = 5) ->
     return top.select("day", "rank", "course_id", "click_count")
 
 
+def course_trend_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each day's ``k`` courses whose clicks exceed their own average of the 7 days before by most."""
+    week = Window.partitionBy("course_id").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    daily = daily_course_clicks_job(spark, tables_dir).withColumn(
+        "week_before", F.coalesce(F.sum("click_count").over(week), F.lit(0)))
+    rise = 7 * F.col("click_count") - F.col("week_before")
+    top = top_k_per_group(daily.where(rise > 0), ["day"], k, [rise.desc(), F.col("course_id")], spread_by=["course_id"])
+    return top.select("day", "rank", "course_id", "click_count", "week_before")
+
+
 def unlabelled_course_clicks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicked course ids the report cannot name: absent from the catalog or unnamed."""
     clicks = clicks_from_log(spark, tables_dir, ["course_id"])
@@ -305,3 +315,12 @@ COURSE_CATEGORY_DAILY_CLICKS_SQL = PARSED_LOG_SQL + """
 SELECT n.day, k.category, CAST(sum(n.click_count) AS BIGINT) AS click_count, count(*) AS courses
 FROM n LEFT JOIN course_catalog k ON k.course_id = n.course_id GROUP BY 1, 2
 """
+
+COURSE_TREND_SQL = PARSED_LOG_SQL + """
+, d AS (SELECT day, course_id, count(*) AS click_count FROM clicks GROUP BY 1, 2),
+w AS (SELECT *, CAST(coalesce(sum(click_count) OVER (PARTITION BY course_id ORDER BY day
+               RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS BIGINT) AS week_before FROM d),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY 7 * click_count - week_before DESC, course_id) AS INTEGER) AS rank
+      FROM w WHERE 7 * click_count > week_before)
+SELECT day, rank, course_id, click_count, week_before FROM r WHERE rank <= 5
+"""

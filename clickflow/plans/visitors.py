@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.clicks import search_phrase
+from clickflow.functions.clicks import line_fields, referer_host_segment, request_path, search_phrase
+from clickflow.functions.times import utc_date, utc_hour
 from clickflow.operators.window import top_k_per_group
 from clickflow.plans.clicks import PARSED_LOG_SQL, clicks_from_log, parsed_log
-from clickflow.sources.tables import MESSAGE_ID, distinct_messages
+from clickflow.sources.tables import MESSAGE_ID, distinct_messages, written
 
 # A page view this many seconds after the one before starts a new visit.
 VISIT_GAP = 30 * 60
+# A client that looks at pages in so many different hours of one day is a crawler.
+CRAWLER_HOURS = 9
 
 
 def search_phrase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,24 +47,36 @@ def course_companion_job(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
                            spread_by=["companion_id"]).select("course_id", "rank", "companion_id", "visitor_days")
 
 
-def visit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each visitor's page views grouped into visits: runs with less than 30 minutes between views.
+def page_views(spark: SparkSession, tables_dir: str, *columns) -> DataFrame:
+    """Every readable line once, with its half hour of the clock as ``slot`` and the given columns."""
+    lines = parsed_log(spark, tables_dir, extra=["value", "arrival_ts"]).where("error IS NULL")
+    slot = F.floor(F.unix_seconds("event_time") / VISIT_GAP).alias("slot")
+    return distinct_messages(lines.select(*MESSAGE_ID, "ip", slot, "event_time", *columns))
+
+
+def visits_of(slots: DataFrame) -> DataFrame:
+    """The start and source of the visit that each half hour of a visitor belongs to.
 
     Views within one half hour of the clock always belong to one visit, so
     they are summed first; a visitor then has at most 48 rows a day to order.
+    ``slots`` has ip, slot, first, last (times) and optionally ``source``.
     """
-    views = distinct_messages(parsed_log(spark, tables_dir).where("error IS NULL").select(
-        *MESSAGE_ID, "ip", "event_time", "course_id"))
-    slot = F.floor(F.unix_seconds("event_time") / VISIT_GAP).alias("slot")
-    by_course = views.groupBy("ip", slot, "course_id").agg(
-        F.count("*").alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-    slots = by_course.groupBy("ip", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy("ip").orderBy("slot")
     pause = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(in_order))
-    starts = slots.withColumn("start", F.when(F.coalesce(pause, F.lit(VISIT_GAP)) >= VISIT_GAP, F.col("first")))
-    visits = starts.select("ip", "slot", F.last("start", ignorenulls=True).over(in_order).alias("visit_start"))
+    begins = F.coalesce(pause, F.lit(VISIT_GAP)) >= VISIT_GAP
+    opened = F.struct(F.col("first").alias("visit_start"), *(c for c in slots.columns if c == "source"))
+    starts = slots.withColumn("start", F.when(begins, opened))
+    return starts.select("ip", "slot", F.last("start", ignorenulls=True).over(in_order).alias("visit")).select(
+        "ip", "slot", "visit.*")
+
+
+def visit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each visitor's page views grouped into visits: runs with less than 30 minutes between views."""
+    by_course = written(page_views(spark, tables_dir, "course_id").groupBy("ip", "slot", "course_id").agg(
+        F.count("*").alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last")), "page-views")
+    slots = by_course.groupBy("ip", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     clicked = F.col("course_id") != 0
-    return (by_course.join(visits, ["ip", "slot"])
+    return (by_course.join(visits_of(slots), ["ip", "slot"])
             .groupBy("ip", "visit_start", "course_id").agg(F.max("last").alias("last"), F.sum("n").alias("n"))
             .groupBy("ip", "visit_start").agg(
                 F.max("last").alias("visit_end"), F.sum("n").alias("page_views"),
@@ -69,6 +84,63 @@ def visit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.count_if(clicked).alias("courses")))
 
 
+def visit_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per day credited to the site whose link started the visit; '' is direct traffic."""
+    views = page_views(spark, tables_dir, "course_id", referer_host_segment("referer").alias("host"))
+    # Of several first lines at one time the greatest host counts.
+    opening = F.max(F.struct((-F.unix_seconds("event_time")).alias("earliest"), "host")).alias("opening")
+    by_course = written(views.groupBy("ip", "slot", "course_id").agg(
+        F.count("*").alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last"), opening), "page-views")
+    slots = by_course.groupBy("ip", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("opening").alias("opening"))
+    visits = visits_of(slots.select("ip", "slot", "first", "last", F.col("opening.host").alias("source")))
+    return (by_course.where("course_id != 0").join(visits, ["ip", "slot"])
+            .groupBy(utc_date("first").alias("day"), "source", "course_id").agg(F.sum("n").alias("click_count")))
+
+
+def page_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often visitors went from one page to the next, and how many of them did.
+
+    Views are put in order within half hours of the clock; between these, only
+    the last and the first page meet. So a crawler's views are spread over tasks.
+    """
+    order = ["event_time", "arrival_ts", *MESSAGE_ID]
+    page = F.substring_index(request_path(F.get(line_fields("value"), 2)), "?", 1).alias("page")
+    in_slot = Window.partitionBy("ip", "slot").orderBy(*order)
+    views = page_views(spark, tables_dir, page, "arrival_ts").select(
+        "ip", "slot", "event_time", "page", F.lag("page").over(in_slot).alias("before"),
+        F.row_number().over(in_slot).alias("nth"), F.lead("page").over(in_slot).isNull().alias("last"))
+    steps = written(views.withColumn("first", F.col("nth") == 1), "page-steps")
+    edge = F.struct("event_time", "page")
+    ends = steps.where("first OR last").groupBy("ip", "slot").agg(
+        F.max(F.when(F.col("first"), edge)).alias("first"), F.max(F.when(F.col("last"), edge)).alias("last"))
+    by_slot = Window.partitionBy("ip").orderBy("slot")
+    across = ends.select("ip", F.lag("last").over(by_slot).alias("from"), F.col("first").alias("to")).where(
+        F.unix_seconds("to.event_time") - F.unix_seconds("from.event_time") < VISIT_GAP)
+    moves = (steps.where("NOT first").select("ip", F.col("before").alias("from_page"), F.col("page").alias("to_page"))
+             .unionByName(across.select("ip", F.col("from.page").alias("from_page"), F.col("to.page").alias("to_page"))))
+    return (moves.groupBy("from_page", "to_page", "ip").agg(F.count("*").alias("n"))
+            .groupBy("from_page", "to_page").agg(F.sum("n").alias("moves"), F.count("*").alias("visitors")))
+
+
+def crawler_free_report_job(spark: SparkSession, tables_dir: str, hours: int = CRAWLER_HOURS) -> DataFrame:
+    """Each day's course clicks by people, with those of crawlers beside them.
+
+    A client is a crawler if it looked at pages in ``hours`` or more different
+    hours of any one day, which people do not. Columns: day, course_id,
+    click_count (people), visitors (people), crawler_clicks.
+    """
+    counts = written(page_views(spark, tables_dir, "course_id").groupBy(
+        "ip", utc_date("event_time").alias("day"), utc_hour("event_time").alias("hour"), "course_id").count(), "page-views")
+    crawlers = (counts.groupBy("ip", "day").agg(F.count_distinct("hour").alias("hours")).where(F.col("hours") >= hours)
+                .select("ip", F.lit(True).alias("crawler")).distinct())
+    clicks = counts.where("course_id != 0").groupBy("ip", "day", "course_id").agg(F.sum("count").alias("n"))
+    person = F.col("crawler").isNull()
+    return clicks.join(crawlers, "ip", "left").groupBy("day", "course_id").agg(
+        F.sum(F.when(person, F.col("n")).otherwise(0)).alias("click_count"), F.count_if(person).alias("visitors"),
+        F.sum(F.when(person, 0).otherwise(F.col("n"))).alias("crawler_clicks"))
+
+
 def visitor_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of the visitors first seen on a day click a course again each number of days later."""
     days = clicks_from_log(spark, tables_dir, ["ip", "day"]).select("ip", "day").distinct()
@@ -108,3 +180,32 @@ c AS (SELECT first_day, count(*) AS cohort FROM firsts GROUP BY 1)
 SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS visitors, any_value(cohort) AS cohort
 FROM d JOIN firsts USING (ip) JOIN c USING (first_day) GROUP BY 1, 2
 """
+
+VISIT_SOURCE_SQL = PARSED_LOG_SQL + """
+, v AS (SELECT ip, event_time, course_id, CASE WHEN len(p) > 2 THEN p[2] ELSE '' END AS host,
+               coalesce(event_time - lag(event_time) OVER w >= INTERVAL 30 MINUTE, true) AS opens
+        FROM (SELECT *, string_split(rtrim(replace(referer, '//', '/'), '/'), '/') AS p FROM parsed WHERE error IS NULL)
+        WINDOW w AS (PARTITION BY ip ORDER BY event_time)),
+n AS (SELECT *, sum(opens::INT) OVER (PARTITION BY ip ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS visit FROM v),
+o AS (SELECT *, first_value(host) OVER (PARTITION BY ip, visit ORDER BY event_time, host DESC) AS source FROM n)
+SELECT CAST(event_time AS DATE) AS day, source, course_id, count(*) AS click_count
+FROM o WHERE course_id <> 0 GROUP BY 1, 2, 3
+"""
+
+PAGE_FLOW_SQL = PARSED_LOG_SQL + """
+, v AS (SELECT ip, event_time, arrival_ts, topic, kafka_partition, msg_offset,
+               string_split(string_split(string_split(value, chr(9))[3], ' ')[2], '?')[1] AS page
+        FROM parsed WHERE error IS NULL),
+m AS (SELECT ip, page AS to_page, lag(page) OVER w AS from_page, event_time - lag(event_time) OVER w AS pause
+      FROM v WINDOW w AS (PARTITION BY ip ORDER BY event_time, arrival_ts, topic, kafka_partition, msg_offset))
+SELECT from_page, to_page, count(*) AS moves, count(DISTINCT ip) AS visitors
+FROM m WHERE pause < INTERVAL 30 MINUTE GROUP BY 1, 2
+"""
+
+CRAWLER_FREE_REPORT_SQL = PARSED_LOG_SQL + """
+, v AS (SELECT ip, course_id, CAST(event_time AS DATE) AS day, hour(event_time) AS hour FROM parsed WHERE error IS NULL),
+c AS (SELECT DISTINCT ip FROM v GROUP BY ip, day HAVING count(DISTINCT hour) >= 9)
+SELECT day, course_id, count(*) FILTER (ip NOT IN (FROM c)) AS click_count,
+       count(DISTINCT ip) FILTER (ip NOT IN (FROM c)) AS visitors, count(*) FILTER (ip IN (FROM c)) AS crawler_clicks
+FROM v WHERE course_id <> 0 GROUP BY 1, 2
+"""

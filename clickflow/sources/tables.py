@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.session import table_path
+from clickflow.session import fresh_dir, table_path
 
 # A message on the bus is identified by these columns; rows that agree on them
 # are redelivered copies of one message.
@@ -40,3 +40,10 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     it, so the shuffle carries little.
     """
     return messages.distinct()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an aggregate that several steps read to the shared work folder, and read it back."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
