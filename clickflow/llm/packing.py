@@ -10,7 +10,10 @@ documents find their place by their rank within their length.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,53 +21,107 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.storage import stored
 from clickflow.session import ship_package
 
-# Distinct white-space-separated strings whose ids one Python worker remembers.
-REMEMBERED_CHUNKS = 300_000
-REMEMBERED_CHUNK_CHARS = 64
+# Distinct strings whose ids one Python worker remembers, and the longest of them.
+REMEMBERED_STRINGS = 500_000
+REMEMBERED_CHARS = 64
+TEXTS_AT_ONCE = 200
+WORDS_AT_ONCE = 10_000
 # Pieces of one length are ranked in this many parts, so a very common length is no single task's work.
 SLICES = 64
 
 
-class ChunkEncoder(dict):
-    """Maps a string without white space to its packed ids (little-endian unsigned 32-bit)."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=1)
+def unusual_characters() -> re.Pattern:
+    """Characters that ``re`` may class otherwise than Unicode: fractions and the like, _, 1C to 1F, and all beyond FFFF."""
+    numbers = (c for c in map(chr, range(0x10000)) if unicodedata.category(c) in ("Nl", "No"))
+    return re.compile(f"[_\x1c-\x1f{re.escape(''.join(numbers))}\U00010000-\U0010ffff]")
 
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
 
-    def packed(self, chunks: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+class WordEncoder(dict):
+    """Maps strings without white space to their packed ids (little-endian unsigned 32-bit).
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode whatever is new in these texts, in one call to the tokenizer."""
-        if len(self) >= REMEMBERED_CHUNKS:
-            self.clear()
-        new = {c for text in texts for c in text.split() if c not in self and len(c) <= REMEMBERED_CHUNK_CHARS}
-        self.update(zip(new, self.packed(list(new)), strict=True))
+    New strings are normalised and split into words here, as the vocabulary's
+    own rules say. The library encodes only words not seen before, many in one
+    call: the same words come back in other letter cases and between other signs.
+    """
 
-    def __missing__(self, chunk: str) -> bytes:
-        return self.packed([chunk])[0]
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-    def encode(self, text: str) -> bytes:
+        super().__init__()
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)
+        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        split = next(p for p in vocabulary["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        pattern = split["pattern"]["Regex"]
+        self.any_words = regex.compile(pattern).findall
+        for classes in (r"[\p{L}]", r"[^\W\d]"), (r"[\p{N}]", r"\d"), (r"[^\s\p{L}\p{N}]", r"[^\s\w]"):
+            pattern = pattern.replace(*classes)
+        self.usual_words = re.compile(pattern).findall
+        self.unsplit = ["\x1c", "\x1d", "\x1e", "\x1f", *(token["content"] for token in vocabulary["added_tokens"])]
+        ids, end = vocabulary["model"]["vocab"], vocabulary["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(max(ids.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in ids.items() if token.endswith(end)]] = True
+        self.words: dict[str, bytes] = {}
+
+    def words_of(self, text: str) -> list[str]:
+        """The words of a normalised text; Python's faster classes do unless they see some character otherwise."""
+        return (self.any_words if unusual_characters().search(text) else self.usual_words)(text)
+
+    def packed(self, text: str) -> bytes:
+        """The ids of any text, straight from the library."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def learn_words(self, words: list[str]) -> None:
+        """Encode new normalised words."""
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            part = words[first:first + WORDS_AT_ONCE]
+            ids = np.array(self.plain.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            packed = ids.tobytes()
+            self.words.update((word, packed[a:b]) for word, a, b in zip(part, [0, *ends[:-1]], ends, strict=True))
+
+    def learn(self, strings: list[str]) -> None:
+        """Encode new strings without white space."""
+        # Lower-casing goes letter by letter, without the final-sigma rule.
+        normal = unicodedata.normalize("NFC", " ".join(strings)).replace("Σ", "σ").lower().split(" ")
+        split = [[string] if string.isalpha() else self.words_of(string) for string in normal]
+        self.learn_words([word for word in set().union(*split) if word not in self.words])
+        for string, words in zip(strings, split, strict=True):
+            self[string] = b"".join([self.words[word] for word in words])
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text, as the library gives them."""
+        for known in (self, self.words):
+            if len(known) >= REMEMBERED_STRINGS:
+                known.clear()
         # str.split also parts at the control characters 1C to 1F, which are no white space to the tokenizer.
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return self.packed([text])[0]
-        return b"".join(map(self.__getitem__, text.split()))
+        apart = [None if any(c in text for c in self.unsplit) else text.split() for text in texts]
+        new = [string for string in set().union(*filter(None, apart)) if string not in self]
+        if new:
+            self.learn(new)
+        for text, strings in zip(texts, apart, strict=True):
+            yield self.packed(text) if strings is None else b"".join([self[string] for string in strings])
+        for known in (self, self.words):
+            for string in new:
+                if len(string) > REMEMBERED_CHARS:
+                    known.pop(string, None)
 
 
 @lru_cache(maxsize=1)
-def load_encoder(path: str) -> ChunkEncoder:
+def load_encoder(path: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return ChunkEncoder(path)
+    return WordEncoder(path)
 
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -83,11 +140,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int
         encoder = load_encoder(tokenizer)
         for batch in batches:
             rows = []
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for first in range(0, len(texts), 500):
-                encoder.learn(texts[first:first + 500])
-                for doc_id, text in zip(batch.column(0)[first:first + 500].to_pylist(), texts[first:first + 500]):
-                    ids = memoryview(encoder.encode(text) + end)
+            doc_ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                part = slice(first, first + TEXTS_AT_ONCE)
+                for doc_id, ids in zip(doc_ids[part], encoder.encode(texts[part]), strict=True):
+                    ids = memoryview(ids + end)
                     for start in range(0, len(ids), 4 * capacity):
                         piece = ids[start:start + 4 * capacity]
                         rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from clickflow.llm import boosted_quality, fill_in_middle, periodic_runs
+from clickflow.llm import boosted_quality, fill_in_middle, packing, periodic_runs
 
 PROSE = "the river runs past seven quiet mills and under two old bridges before it meets the cold grey sea at dusk "
 # Made-up documents: NULL, empty, blank, repeated, very long and non-ASCII texts, and one that holds a marker.
@@ -147,3 +149,22 @@ def test_empty_and_unlabelled_tables(spark, docs):
     assert [r.count() for r in (periodic_runs.run_digests(none), fill_in_middle.fill_in_middle(none),
                                 boosted_quality.quality_scores(none, labels))] == [0, 0, 0]
     assert {r.score for r in boosted_quality.quality_scores(docs, labels).collect()} == {0.5}
+
+
+def test_packed_ids_are_the_librarys(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    rng = random.Random(5)
+    # Made-up strings of letters, signs and spaces that tokenizers treat in special ways, and a long text.
+    signs = [*"abXZ09 '.,;<|>_\n\t", "é", "é", "Σ", "ς", "İ", "ß", "½", "漢", "😀", "\xa0", "\x85", "　", "\x1c", "'s", "'LL",
+             "<|endoftext|>", "​", "Ⅷ", "ǅ", "\0"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(25))) for _ in range(3000)] + [None, PROSE * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found: dict = {}
+    for row in packing.token_pieces(docs, path, end_id=2, capacity=4096).collect():
+        found.setdefault(row.doc_id, []).append(tuple(row)[1:])
+    for i, text in enumerate(texts):
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+        pieces = [ids[a:a + 4096] for a in range(0, len(ids), 4096)]
+        assert sorted(found[i]) == [(4096 * n, len(piece), zlib.crc32(np.array(piece, dtype="<u4").tobytes()), len(ids))
+                                    for n, piece in enumerate(pieces)]
