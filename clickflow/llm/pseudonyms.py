@@ -29,6 +29,8 @@ IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 # Groups are fixed where a country fixes them, so that a number after the phone or card is not drawn in.
 PHONE = (r"(?<![\w+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
          r"|[2-9]\d{0,2}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3})(?!\d)")
+# Country codes of one and two digits; all others have three.
+COUNTRY_CODE = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 CARD = r"(?<![\w.+-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
 
 # Where two forms could start at the same place, the earlier one is taken.
@@ -109,11 +111,17 @@ def card_pseudonym(found: Column, key: str) -> Column:
 
 
 def phone_pseudonym(found: Column, key: str) -> Column:
-    """Another number of the same country; the first digit after its code stays, so none begins with 0 anew."""
-    code = F.regexp_extract(found, r"^\+(\d{1,3}?)(?=[ .(-]|\d{9,}$)", 1)
-    kept = F.length(code) + 1
-    return with_value(only_digits(found), lambda d: laid_out(found, F.concat(
-        F.substr(d, F.lit(1), kept), permuted_digits(F.substr(d, kept + 1, F.length(d) - kept), key, "phone"))))
+    """Another number of the same country, the same however the number is written.
+
+    The first digit after the country code stays, so none begins with 0 anew.
+    """
+
+    def replaced(digits: Column) -> Column:
+        kept = F.length(F.regexp_extract(digits, COUNTRY_CODE, 0)) + 1
+        return F.concat(F.substr(digits, F.lit(1), kept),
+                        permuted_digits(F.substr(digits, kept + 1, F.length(digits) - kept), key, "phone"))
+
+    return with_value(only_digits(found), lambda d: laid_out(found, replaced(d)))
 
 
 def address_pseudonym(found: Column, key: str) -> Column:
@@ -160,7 +168,8 @@ def pseudonym(found: Column, key: str) -> Column:
                 F.substring(found, 1, 4), F.upper(F.substring(digest_pseudonym(found, key), 1, 16))))
             .when(whole(ISO_DATE), date_pseudonym(found, "yyyy-MM-dd", key))
             .when(whole(DOTTED_DATE), date_pseudonym(found, "dd.MM.yyyy", key))
-            .when(whole(SLASHED_DATE), date_pseudonym(found, "MM/dd/yyyy", key))
+            .when(whole(SLASHED_DATE), with_value(date_pseudonym(found, "MM/dd/yyyy", key), lambda month_first: F.when(
+                month_first != found, month_first).otherwise(date_pseudonym(found, "dd/MM/yyyy", key))))
             .when(whole(IPV4), address_pseudonym(found, key))
             .when(whole(PHONE), phone_pseudonym(found, key))
             .when(whole(CARD), card_pseudonym(found, key))

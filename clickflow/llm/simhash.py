@@ -127,10 +127,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 
 
 def one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The documents left when only the smallest doc_id of each near-duplicate group stays.
+    """The documents left when one of each near-duplicate group stays: the one with the smallest doc_id.
 
-    All columns are kept, and rows without a doc_id stay.
+    All columns are kept. Of rows that repeat the staying doc_id one stays. A
+    row without a doc_id stays only if no row with one has its fingerprint, and
+    one of several.
     """
-    others = near_duplicates(docs, shingle, radius).where("doc_id != component_id").select(
-        F.col("doc_id").alias("dropped_id"))
-    return docs.join(others, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    found = stored(near_duplicates(docs, shingle, radius), "near-duplicates")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    counts = found.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("of")).agg(
+        F.count("*").alias("n"), F.min("component_id").alias("component"))
+    left = rows.where("id IS NOT NULL").join(
+        counts.where("of != component OR n > 1").select("of"), F.col("id") == F.col("of"), "left_anti").select("row")
+    repeated = counts.where("of = component AND n > 1").select("of")
+    if not repeated.isEmpty():
+        left = left.union(rows.join(repeated, F.col("id") == F.col("of")).dropDuplicates(["id"]).select("row"))
+    if not found.where("doc_id IS NULL").isEmpty():
+        named = found.where("component_id IS NOT NULL").select(F.conv("fingerprint", 16, -10).cast("long").alias("of")).distinct()
+        nameless = rows.where("id IS NULL").withColumn("fingerprint", fingerprints(F.col("row.text"), shingle))
+        left = left.union(nameless.join(named, F.col("fingerprint") == F.col("of"), "left_anti")
+                          .dropDuplicates(["fingerprint"]).select("row"))
+    return left.select("row.*")
