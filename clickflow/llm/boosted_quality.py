@@ -9,7 +9,6 @@ arrays, so a whole batch of texts goes down all trees at once, one level a step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
