@@ -192,6 +192,16 @@ def test_lines_of_one_template_meet_in_bounded_parts(spark, monkeypatch):
     assert [r.doc_id for r in fuzzy_lines.without_repeated_lines(docs).where("text != ''").collect()] == [0]
 
 
+def test_lines_of_a_crowded_key_need_no_second_one(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "PART", 20)
+    # Made-up fingerprints that agree on the first of three blocks only.
+    prints = spark.range(100).selectExpr("id AS line", "0L AS outline", "0L AS outline_more",
+                                         "array(7, CAST(id + 100 AS INT), CAST(id + 300 AS INT)) AS blocks")
+    shared = fuzzy_lines.shared_keys(prints).collect()
+    assert sorted(r.line for r in shared) == list(range(100))
+    assert {(r.key, r.parts) for r in shared} == {(shared[0].key, 5)}
+
+
 def test_lines_in_different_parts_are_linked_as_by_comparing_all(spark, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "PART", 10)
     rng = random.Random(8)
