@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -226,6 +227,43 @@ def test_lines_in_different_parts_are_linked_as_by_comparing_all(spark, monkeypa
     assert [got.get(i, i) for i in range(len(texts))] == group
 
 
+def test_lines_that_share_a_rare_word_are_linked_as_by_comparing_all(monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "FEW", 5)
+    rng = random.Random(9)
+    # Made-up lines: changed copies of ten, some words put in or taken out, all with common words among them.
+    bases = [[rng.choice(["the", "of", "and", f"w{base}x{i}"]) for i in range(20)] for base in range(10)]
+    texts = []
+    for _ in range(150):
+        words = list(rng.choice(bases))
+        for _ in range(rng.randrange(7)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randrange(2)] = rng.choice([[], ["the"], [rng.choice("abcdefgh")]])
+        texts.append(" ".join(words))
+    texts = sorted(set(texts))
+    rows = pa.record_batch([pa.array([7] * len(texts)), pa.array(range(len(texts))), pa.array(range(len(texts))), pa.array(texts)],
+                           ["group", "line", "known", "text"])
+
+    def components(links):
+        group = list(range(len(texts)))
+        for i, j in links:
+            old, new = max(group[i], group[j]), min(group[i], group[j])
+            group = [new if g == old else g for g in group]
+        return group
+
+    found = [link for batch in fuzzy_lines.compared(iter([rows]))
+             for link in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
+    assert components(found) == components(
+        (i, j) for i, j in itertools.combinations(range(len(texts)), 2)
+        if fuzzy_lines.edit_distance(texts[i].split(), texts[j].split()) <= 0.2 * max(len(t.split()) for t in (texts[i], texts[j])) + 1e-9)
+
+
+def test_keys_of_thousands_of_lines_are_compared_whole(spark):
+    # Made-up fingerprints that agree on one block.
+    prints = spark.range(3000).selectExpr("id AS line", "0L AS outline", "0L AS outline_more", "array(7, CAST(id + 100 AS INT)) AS blocks")
+    shared = fuzzy_lines.shared_keys(prints)
+    assert shared.select("line").distinct().count() == 3000 and {r.parts for r in shared.select("parts").distinct().collect()} == {1}
+
+
 def test_short_and_unspaced_lines_are_repeats_of_equal_ones(spark):
     lines = ["All rights reserved worldwide", "版权所有保留一切权利未经许可不得转载", "- yes"]
     docs = spark.createDataFrame([(i, "\n".join(lines)) for i in range(3)], "doc_id long, text string")
@@ -262,6 +300,7 @@ def test_edit_distance_by_table():
             for j, y in enumerate(other, 1):
                 corner, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, corner + (x != y))
         assert fuzzy_lines.edit_distance(one, other) == row[-1]
+        assert fuzzy_lines.most_apart(np.array(one, dtype="U1"), np.array(other, dtype="U1")) >= row[-1]
 
 
 def test_suffix_arrays_by_sorting():
