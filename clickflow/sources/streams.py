@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.schemas import AGENT_EVENTS, TABLE_SCHEMAS
-from clickflow.session import table_path
+from clickflow.session import list_in_few_tasks, table_path
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
@@ -63,8 +63,10 @@ def stream_text_lines(spark: SparkSession, path: str, archive: str, max_files: i
     """Lines of all text files below a folder, exactly as they are, with their file and its block.
 
     Only a newline ends a line. Files that were read move to ``archive``, where
-    they keep their path, once the next batch begins.
+    they keep their path, once the next batch begins. Landing folders can hold
+    many small files, so the session is set to list them in few tasks.
     """
+    list_in_few_tasks(spark)
     reader = (spark.readStream.format("text").schema("value string").option("lineSep", "\n")
               .option("recursiveFileLookup", "true").option("cleanSource", "archive").option("sourceArchiveDir", archive))
     if max_files:

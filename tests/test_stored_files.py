@@ -43,6 +43,21 @@ def test_files_are_archived_and_no_line_is_lost_or_repeated(spark, tmp_path):
     assert left == ["e.log"] and sorted(archived) == ["a.log", "b.log", "c.log", "d.log"]
 
 
+def test_many_small_files_are_listed_in_few_tasks(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(300):
+        (landing / f"{i}.log").write_text("made-up line\n")
+    out = str(tmp_path / "lines")
+    query = start_file_archive(spark, str(landing), str(tmp_path / "archive"), out, str(tmp_path / "checkpoint"))
+    run_until_drained(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId))
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert stored_lines(spark, out).count() == 300
+
+
 def rows_scanned(df: DataFrame) -> int:
     """Rows that the file scan of a query without shuffles handed on."""
     df.collect()
