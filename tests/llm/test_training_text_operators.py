@@ -168,3 +168,16 @@ def test_packed_ids_are_the_librarys(spark):
         pieces = [ids[a:a + 4096] for a in range(0, len(ids), 4096)]
         assert sorted(found[i]) == [(4096 * n, len(piece), zlib.crc32(np.array(piece, dtype="<u4").tobytes()), len(ids))
                                     for n, piece in enumerate(pieces)]
+
+
+def test_letter_cases_of_a_string_are_encoded_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, library = packing.WordEncoder(path), Tokenizer.from_file(path)
+    # Made-up texts: letter cases, sigmas, combining marks, signs, unusual spaces and numbers, and a string too long to keep.
+    texts = ["Tree tree TREE tree.", "ΟΔΟΣ οδος. Σ", "e\u0301 \u0301e E\u0301'S it's", "a_b ½ x² \U0001d7d8 \U0001f600!?",
+             "a\u2000b\u00a0c\x1fd\x85e\u200bf", "İI ǅ", "Word" * 40, "<|endoftext|> x", ""]
+    for _ in range(2):
+        got = [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode(texts)]
+        assert got == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert {string for string in encoder.known if "tree" in string.lower()} == {"tree", "tree."}
+    assert max(map(len, encoder.known)) <= packing.REMEMBERED_CHARS
