@@ -404,3 +404,8 @@ def test_empty_tables(spark, docs, labels):
                toxicity.toxicity_scores(none, unlabelled), packing.packed_documents(none, words)]
     assert [r.count() for r in results] == [0] * len(results)
     assert toxicity.toxicity_scores(docs, unlabelled).count() == len(TEXTS) + 1
+
+
+def test_texts_are_measured_once_however_they_are_filtered(docs):
+    measured = docs.select("doc_id", quality.measures(F.col("text")).alias("m")).select("doc_id", "m.*").where("n_words > 3")
+    assert measured._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
