@@ -17,11 +17,12 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickflow.llm import (bit_planes, byte_bpe, exact_copies, fuzzy_lines, packing, pseudonyms, quality,
-                           repeated_passages, simhash, token_counts, toxicity)
+from clickflow.llm import (bit_planes, byte_bpe, exact_copies, fuzzy_lines, key_marks, packing, pseudonyms, quality,
+                           repeated_passages, simhash, storage, token_counts, toxicity)
 from clickflow.llm.components import connected_components
 from clickflow.llm.repeated_passages import MIXERS, mixed
 from clickflow.llm.suffix_groups import suffix_array
+from clickflow.session import work_root
 
 LONG = "the river runs past seven quiet mills and under two old bridges before it meets the cold grey sea at dusk "
 # Made-up documents: NULL, empty, blank, repeated, very long and non-ASCII texts, special strings, control characters.
@@ -409,3 +410,31 @@ def test_empty_tables(spark, docs, labels):
 def test_texts_are_measured_once_however_they_are_filtered(docs):
     measured = docs.select("doc_id", quality.measures(F.col("text")).alias("m")).select("doc_id", "m.*").where("n_words > 3")
     assert measured._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_tables_stored_on_the_way_are_deleted(spark):
+    read = {}
+
+    def build():
+        read["table"] = storage.stored(spark.range(5), "on-the-way")
+        return read["table"].where("id > 2")
+
+    kept = storage.stored(spark.range(3), "kept")
+    assert storage.stored_alone(spark, build, "result").count() == 2 and kept.count() == 3
+    assert not os.path.exists(read["table"].inputFiles()[0].removeprefix("file:"))
+    assert os.path.exists(kept.inputFiles()[0].removeprefix("file:"))
+
+
+def test_marks_know_every_key_and_few_others(spark):
+    hashes = spark.range(20_000).select("id", F.xxhash64("id").alias("hash"))
+    marks = key_marks.key_marks(hashes.where("id % 20 = 0").select("hash"))
+    found = {r.id for r in hashes.where(key_marks.may_be_key(marks, F.col("hash"))).collect()}
+    assert found >= set(range(0, 20_000, 20)) and len(found) < 5000
+    assert not key_marks.marked(key_marks.key_marks(hashes.where("id < 0").select("hash")), np.arange(99)).any()
+
+
+def test_repeated_lines_leave_one_small_table_behind(spark, docs):
+    work = work_root(spark).removeprefix("file:")
+    before = set(os.listdir(work))
+    assert fuzzy_lines.with_line_counts(docs).where("n_removed_lines > 0").count()
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(work)) - before] == ["removed-lines"]
